@@ -1,4 +1,4 @@
 -- suppliers by suppliers through shared orders
-WITH li AS (SELECT * FROM lineitem WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL AND l_suppkey IS NOT NULL AND l_quantity IS NOT NULL)
-SELECT x.l_suppkey AS i, y.l_suppkey AS j, sum(CAST(x.l_quantity AS DOUBLE) * CAST(y.l_quantity AS DOUBLE)) AS v
-FROM li x JOIN li y ON x.l_orderkey = y.l_orderkey GROUP BY x.l_suppkey, y.l_suppkey
+WITH n AS (SELECT l_orderkey AS i, l_suppkey AS j, CAST(l_quantity AS DOUBLE) AS v FROM lineitem
+           WHERE l_orderkey IS NOT NULL AND l_suppkey IS NOT NULL AND l_quantity IS NOT NULL)
+SELECT x.j AS i, y.j AS j, sum(x.v * y.v) AS v FROM n x JOIN n y ON x.i = y.i GROUP BY x.j, y.j

@@ -28,6 +28,21 @@ def stored_entries(df: DataFrame) -> DataFrame:
     return as_entries(df, "i", "j", "v")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread a DataFrame read in fewer partitions than the cluster has cores.
+
+    A small file (or one Parquet row group) scans as one or two tasks, which
+    would leave most cores idle for the per-row work that follows. Large
+    inputs already scan as many tasks and pass through unchanged, so this
+    never adds a shuffle at scale. Hashing all columns keeps the placement
+    deterministic, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *df.columns)
+
+
 def transpose(m: DataFrame) -> DataFrame:
     """The transpose: every entry ``(i, j, v)`` becomes ``(j, i, v)``."""
     return m.select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("v"))

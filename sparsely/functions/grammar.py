@@ -67,3 +67,9 @@ def parse_entry(line: Column, sep: str = ",") -> Column:
 def is_valid_entry_line(line: Column, sep: str = ",") -> Column:
     """True when a raw line is a valid entry under the grammar."""
     return parse_entry(line, sep).getField("valid")
+
+
+def entry_values(line: Column, sep: str = ",") -> tuple[Column, Column, Column]:
+    """``(i, j, v)`` of a line already known to be valid: a split and three casts, no regex."""
+    fields = entry_fields(strip_cr(line), sep)
+    return (F.get(fields, 0).cast("bigint"), F.get(fields, 1).cast("bigint"), F.get(fields, 2).cast("double"))

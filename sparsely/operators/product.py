@@ -38,7 +38,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsely.functions.entries import stored_entries
+from sparsely.functions.entries import spread, stored_entries
 from sparsely.operators import skew
 
 # Largest right operand, in entries, that is broadcast to every task. At about
@@ -86,6 +86,8 @@ def _broadcast_product(m: DataFrame, n: DataFrame, cluster_rows: bool, partition
     if cluster_rows:
         # explicit count, so AQE keeps the partitioning the aggregate relies on
         left = left.repartition(_partitions(m, partitions), "i")
+    else:
+        left = spread(left)
     # the caller has checked N's entry count before choosing this plan
     right = F.broadcast(n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv")))
     products = left.join(right, "k").select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
@@ -163,7 +165,7 @@ def partial_products_of(
     m = stored_entries(m)
     n = stored_entries(n)
     if fits_broadcast(n, broadcast_entries):
-        left = m.select("i", F.col("j").alias("k"), F.col("v").alias("mv"))
+        left = spread(m.select("i", F.col("j").alias("k"), F.col("v").alias("mv")))
         right = F.broadcast(n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv")))
         keys = ["k"]
     else:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsely.functions.entries import stored_entries
+from sparsely.functions.entries import spread, stored_entries
 from sparsely.operators.product import DEFAULT_BROADCAST_ENTRIES, fits_broadcast
 from sparsely.operators.skew import fanout_by_index
 
@@ -56,21 +56,22 @@ def product_size(m: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
-def estimate_result_cells(m: DataFrame, n: DataFrame, rsd: float = 0.005,
+def estimate_result_cells(m: DataFrame, n: DataFrame, lg_k: int = 18,
                           broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES) -> DataFrame:
     """Approximate distinct result cells of ``M x N`` and the exact number of products.
 
     Partial products are formed as in a product but never shuffled: each task
-    folds its cells into a HyperLogLog++ sketch (relative standard error
-    ``rsd``) and only the sketches are merged. The product count comes from
-    per-index entry counts.
+    folds the 64-bit hashes of its cells into a HyperLogLog sketch with
+    ``2**lg_k`` registers (relative standard error about ``1.04 / 2**(lg_k/2)``,
+    0.2% at the default) and only the sketches are merged. The product count
+    comes from per-index entry counts.
     """
     from sparsely.operators import skew
 
     m = stored_entries(m)
     n = stored_entries(n)
     if fits_broadcast(n, broadcast_entries):
-        left = m.select("i", F.col("j").alias("k"))
+        left = spread(m.select("i", F.col("j").alias("k")))
         right = F.broadcast(n.select(F.col("i").alias("k"), "j"))
         keys = ["k"]
     else:
@@ -84,7 +85,7 @@ def estimate_result_cells(m: DataFrame, n: DataFrame, rsd: float = 0.005,
             keys = ["k"]
     products = fanout_by_index(m, n).agg(F.sum("products")).collect()[0][0] or 0
     return left.join(right, keys).agg(
-        F.approx_count_distinct(F.struct("i", "j"), rsd).cast("double").alias("cells_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("i", "j"), lg_k)).cast("double").alias("cells_estimate"),
         F.lit(int(products)).cast("bigint").alias("products"),
     )
 
@@ -93,13 +94,13 @@ def matrix_profile(df: DataFrame, name: str) -> DataFrame:
     """One row describing an entry table: rows, absent rows, cells, repeats, zeros, non-finite, ranges."""
     absent = F.col("i").isNull() | F.col("j").isNull() | F.col("v").isNull()
     entry = ~absent
-    finite_v = F.col("v").isin(float("inf"), float("-inf")) | F.isnan("v")
+    nonfinite_v = F.col("v").isin(float("inf"), float("-inf")) | F.isnan("v")
     prof = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(absent, F.lit(1))).alias("null_rows"),
         F.count_distinct(F.when(entry, F.struct("i", "j"))).alias("cells"),
         F.count(F.when(entry & (F.col("v") == 0.0), F.lit(1))).alias("zeros"),
-        F.count(F.when(entry & finite_v, F.lit(1))).alias("nonfinite"),
+        F.count(F.when(entry & nonfinite_v, F.lit(1))).alias("nonfinite"),
         F.count_distinct(F.when(entry, F.col("i"))).alias("distinct_rows"),
         F.count_distinct(F.when(entry, F.col("j"))).alias("distinct_cols"),
         F.min(F.when(entry, F.col("i"))).alias("min_i"),

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsely.functions.grammar import parse_entry
+from sparsely.functions.entries import spread
+from sparsely.functions.grammar import entry_fields, entry_pattern, entry_values, strip_cr
 from sparsely.sources.lines import raw_lines, read_lines
 
 
@@ -31,8 +32,27 @@ class InvalidEntryLine(ValueError):
 
 
 def with_parsed(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """Add the parsed struct ``e = (valid, i, j, v)`` to a DataFrame with a ``line`` column."""
-    return lines.withColumn("e", parse_entry(F.col("line"), sep))
+    """Add the parsed struct ``e = (valid, i, j, v)`` to a DataFrame with a ``line`` column.
+
+    Built in stages (strip, split and match, cast, combine) so that each
+    expensive expression, the regular expression above all, runs once per line.
+    """
+    base = list(lines.columns)
+    staged = spread(lines).withColumn("_text", strip_cr(F.col("line")))
+    staged = staged.withColumn("_fields", entry_fields(F.col("_text"), sep)).withColumn(
+        "_match", F.coalesce(F.col("_text").rlike(entry_pattern(sep)), F.lit(False)))
+    staged = staged.select(
+        *base, "_match",
+        F.get(F.col("_fields"), 0).try_cast("bigint").alias("_i"),
+        F.get(F.col("_fields"), 1).try_cast("bigint").alias("_j"),
+        F.get(F.col("_fields"), 2).try_cast("double").alias("_v"),
+    )
+    valid = F.col("_match") & F.col("_i").isNotNull() & F.col("_j").isNotNull()
+    return staged.select(
+        *base,
+        F.struct(valid.alias("valid"), F.when(valid, F.col("_i")).alias("i"), F.when(valid, F.col("_j")).alias("j"),
+                 F.when(valid, F.col("_v")).alias("v")).alias("e"),
+    )
 
 
 def first_invalid_line(lines: DataFrame, order: list[str], sep: str = ",") -> tuple[int, int, dict | None]:
@@ -61,10 +81,10 @@ def check_lines(lines: DataFrame, sep: str = ",") -> int:
 
 
 def entries_of_lines(lines: DataFrame, sep: str = ",", keep_source: bool = False) -> DataFrame:
-    """Typed entries of lines already checked (every line is valid)."""
-    parsed = with_parsed(lines, sep)
+    """Typed entries of lines already checked (every line is valid): split and cast only."""
+    i, j, v = entry_values(F.col("line"), sep)
     cols = ["path", "line_no"] if keep_source else []
-    return parsed.select(*cols, F.col("e.i").alias("i"), F.col("e.j").alias("j"), F.col("e.v").alias("v"))
+    return spread(lines).select(*cols, i.alias("i"), j.alias("j"), v.alias("v"))
 
 
 def parse_entry_lines(lines: DataFrame, sep: str = ",", keep_source: bool = False) -> DataFrame:

@@ -67,6 +67,10 @@ def write_product(m: DataFrame, n: DataFrame, result_path: str, out_sep: str = "
     write_entries(order_cells(matmul(m, n)), result_path, out_sep)
 
 
-def read_result(spark: SparkSession, result_path: str, sep: str = "\t") -> DataFrame:
-    """A result folder read back as validated ``(i, j, v)`` entries."""
-    return read_entries(spark, result_path, sep)
+def read_result(spark: SparkSession, result_path: str, sep: str = "\t", validate: bool = False) -> DataFrame:
+    """A result folder read back as ``(i, j, v)`` entries.
+
+    A folder this library wrote needs no grammar check; pass ``validate`` for
+    folders from elsewhere. Without it a malformed value still fails the cast.
+    """
+    return read_entries(spark, result_path, sep, validate=validate)

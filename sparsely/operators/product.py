@@ -180,21 +180,55 @@ def partial_products_of(
     return left.join(right, keys).select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
 
 
+def _row_chain(m: DataFrame, rights: list[DataFrame], partitions: int | None) -> DataFrame:
+    """``M x N1 x N2 ...`` with every ``N`` broadcast: one shuffle of M for the whole chain.
+
+    Row ``i`` of every intermediate product depends only on row ``i`` of M, so
+    once M is partitioned by row, each further join and per-cell sum keeps
+    that partitioning and nothing more is shuffled. Hot rows of M take the
+    map-side pre-summed path at every step.
+    """
+    p = _partitions(m, partitions)
+    hot = skew.hot_rows(m, p)
+
+    def run(rows: DataFrame, clustered: bool) -> DataFrame:
+        cur = rows
+        for step, n in enumerate(rights):
+            left = cur.select("i", F.col("j").alias("k"), F.col("v").alias("mv"))
+            if step == 0:
+                left = left.repartition(p, "i") if clustered else spread(left)
+            right = F.broadcast(n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv")))
+            cur = sum_cells(left.join(right, "k").select("i", "j", (F.col("mv") * F.col("nv")).alias("v")))
+        return cur
+
+    if not hot:
+        return run(m, True)
+    is_hot = F.col("i").isin(hot)
+    return run(m.where(~is_hot), True).unionByName(run(m.where(is_hot), False))
+
+
 def chain(*matrices: DataFrame, **options) -> DataFrame:
     """The product of several matrices, left to right: ``((A x B) x C) ...``.
 
-    Each intermediate product is checkpointed to the shared checkpoint folder,
-    which computes it once, cuts its lineage and gives the next product exact
-    sizes to plan with.
+    When every operand after the first fits the broadcast bound, the chain is
+    one plan with a single shuffle of the first operand (``_row_chain``).
+    Otherwise each intermediate product is checkpointed to the shared
+    checkpoint folder, which computes it once, cuts its lineage and gives the
+    next product exact sizes to plan with.
     """
     from sparsely.storage import checkpoint_root
 
     if len(matrices) < 2:
         raise ValueError("a chain needs at least two matrices")
-    out = matrices[0]
-    for pos, nxt in enumerate(matrices[1:]):
+    first = stored_entries(matrices[0])
+    rights = [stored_entries(x) for x in matrices[1:]]
+    limit = options.get("broadcast_entries", DEFAULT_BROADCAST_ENTRIES)
+    if options.get("strategy", "auto") in ("auto", "rows") and all(fits_broadcast(n, limit) for n in rights):
+        return _row_chain(first, rights, options.get("partitions"))
+    out = first
+    for pos, nxt in enumerate(rights):
         out = matmul(out, nxt, **options)
-        if pos < len(matrices) - 2:
+        if pos < len(rights) - 1:
             checkpoint_root(out.sparkSession)
             out = out.checkpoint()
     return out

@@ -29,13 +29,14 @@ def stored_entries(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Hash-spread a DataFrame read in fewer partitions than the cluster has cores.
+    """Hash-spread a freshly read table that scans as fewer partitions than the cluster has cores.
 
     A small file (or one Parquet row group) scans as one or two tasks, which
-    would leave most cores idle for the per-row work that follows. Large
+    would leave most cores idle for the per-row parsing that follows. Large
     inputs already scan as many tasks and pass through unchanged, so this
     never adds a shuffle at scale. Hashing all columns keeps the placement
-    deterministic, so a retried task sees the same rows.
+    deterministic, so a retried task sees the same rows. Call it on a scan
+    only: counting the partitions of a plan with a shuffle would run it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

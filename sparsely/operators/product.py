@@ -38,7 +38,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsely.functions.entries import spread, stored_entries
+from sparsely.functions.entries import stored_entries
 from sparsely.operators import skew
 
 # Largest right operand, in entries, that is broadcast to every task. At about
@@ -86,8 +86,6 @@ def _broadcast_product(m: DataFrame, n: DataFrame, cluster_rows: bool, partition
     if cluster_rows:
         # explicit count, so AQE keeps the partitioning the aggregate relies on
         left = left.repartition(_partitions(m, partitions), "i")
-    else:
-        left = spread(left)
     # the caller has checked N's entry count before choosing this plan
     right = F.broadcast(n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv")))
     products = left.join(right, "k").select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
@@ -150,6 +148,40 @@ def matmul(
     raise ValueError(f"unknown product strategy: {strategy}")
 
 
+def matmul_ordered(
+    m: DataFrame,
+    n: DataFrame,
+    broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES,
+    task_products: int = skew.DEFAULT_TASK_PRODUCTS,
+    partitions: int | None = None,
+    m_entries: int | None = None,
+) -> DataFrame:
+    """``M x N`` with its cells in row-major order across partitions, ready to write.
+
+    When N is within the broadcast bound and M has no hot rows, M is
+    range-partitioned by row: each task then holds whole rows, in ascending
+    ranges, so its joined products are summed in place and a sort within
+    the task orders the result globally. Only M's entries are shuffled, once,
+    and the product is formed once. Otherwise (hot rows or a large N) the
+    cells come from ``matmul`` and a global sort on ``(i, j)``, which splits
+    even a single huge row across tasks.
+    """
+    m = stored_entries(m)
+    n = stored_entries(n)
+    order = [F.col("i").asc(), F.col("j").asc()]
+    if fits_broadcast(n, broadcast_entries):
+        p = _partitions(m, partitions)
+        if not skew.hot_rows(m, p, total=m_entries):
+            left = m.select("i", F.col("j").alias("k"), F.col("v").alias("mv")).repartitionByRange(p, "i")
+            right = F.broadcast(n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv")))
+            products = left.join(right, "k").select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
+            return sum_cells(products).sortWithinPartitions(*order)
+        cells = _row_clustered_product(m, n, p, m_entries)
+    else:
+        cells = _shuffle_product(m, n, task_products)
+    return cells.orderBy(*order)
+
+
 def partial_products_of(
     m: DataFrame,
     n: DataFrame,
@@ -165,7 +197,7 @@ def partial_products_of(
     m = stored_entries(m)
     n = stored_entries(n)
     if fits_broadcast(n, broadcast_entries):
-        left = spread(m.select("i", F.col("j").alias("k"), F.col("v").alias("mv")))
+        left = m.select("i", F.col("j").alias("k"), F.col("v").alias("mv"))
         right = F.broadcast(n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv")))
         keys = ["k"]
     else:
@@ -196,7 +228,7 @@ def _row_chain(m: DataFrame, rights: list[DataFrame], partitions: int | None) ->
         for step, n in enumerate(rights):
             left = cur.select("i", F.col("j").alias("k"), F.col("v").alias("mv"))
             if step == 0:
-                left = left.repartition(p, "i") if clustered else spread(left)
+                left = left.repartition(p, "i") if clustered else left
             right = F.broadcast(n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv")))
             cur = sum_cells(left.join(right, "k").select("i", "j", (F.col("mv") * F.col("nv")).alias("v")))
         return cur

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparsely.operators.order import order_cells
-from sparsely.operators.product import matmul, partial_products_of, sum_cells
+from sparsely.operators.product import matmul_ordered, partial_products_of, sum_cells
 from sparsely.sinks.products import load_products, save_products
 from sparsely.sinks.text import write_entries
 from sparsely.sources.entries import check_files, read_entries
@@ -45,9 +45,9 @@ def multiply_files(
     if products_path is not None:
         save_products(partial_products_of(m, n), products_path)
         cells = sum_cells(load_products(spark, products_path))
+        write_entries(order_cells(cells), result_path, out_sep)
     else:
-        cells = matmul(m, n, m_entries=m_lines)
-    write_entries(order_cells(cells), result_path, out_sep)
+        write_entries(matmul_ordered(m, n, m_entries=m_lines), result_path, out_sep)
 
 
 def sum_products_to_folder(spark: SparkSession, products_path: str, result_path: str,
@@ -64,7 +64,7 @@ def sum_products_to_folder(spark: SparkSession, products_path: str, result_path:
 def write_product(m: DataFrame, n: DataFrame, result_path: str, out_sep: str = "\t") -> None:
     """Multiply two entry tables and write the ordered result as coordinate text."""
     refuse_existing(m.sparkSession, result_path)
-    write_entries(order_cells(matmul(m, n)), result_path, out_sep)
+    write_entries(matmul_ordered(m, n), result_path, out_sep)
 
 
 def read_result(spark: SparkSession, result_path: str, sep: str = "\t", validate: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsely.operators.product import matmul
-from sparsely.plans.catalog import table
+from sparsely.plans.catalog import line_table, table
 from sparsely.schema import ENTRY_SCHEMA
 from sparsely.sources.entries import check_lines, parse_entry_lines, with_parsed
 from sparsely.storage import fresh_dir, path_exists, refuse_existing
@@ -181,27 +181,27 @@ def merge_by_landing_day(lines: DataFrame, right: DataFrame, root: str, sep: str
 
 def inbox_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invalid line of the landing folder ``inbox_lines``."""
-    return invalid_lines(table(spark, tables_dir, "inbox_lines"))
+    return invalid_lines(line_table(spark, tables_dir, "inbox_lines"))
 
 
 def inbox_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load ``inbox_lines`` with a quarantine; returns the valid typed entries."""
-    entries, _ = load_with_quarantine(table(spark, tables_dir, "inbox_lines"), fresh_dir(spark, "inbox-load"))
+    entries, _ = load_with_quarantine(line_table(spark, tables_dir, "inbox_lines"), fresh_dir(spark, "inbox-load"))
     return entries
 
 
 def inbox_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file of ``inbox_lines``: counts, landing time, day and lateness."""
-    return file_report(table(spark, tables_dir, "inbox_lines"))
+    return file_report(line_table(spark, tables_dir, "inbox_lines"))
 
 
 def ingest_left_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate ``left_lines`` and store its entries once as a typed table."""
-    return ingest_lines(table(spark, tables_dir, "left_lines"), fresh_dir(spark, "left-ingest"))
+    return ingest_lines(line_table(spark, tables_dir, "left_lines"), fresh_dir(spark, "left-ingest"))
 
 
 def inbox_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each landing day of ``inbox_lines`` times ``right_lines`` into a stored product."""
-    right = parse_entry_lines(table(spark, tables_dir, "right_lines"))
-    store = merge_by_landing_day(table(spark, tables_dir, "inbox_lines"), right, fresh_dir(spark, "inbox-product"))
+    right = parse_entry_lines(line_table(spark, tables_dir, "right_lines"))
+    store = merge_by_landing_day(line_table(spark, tables_dir, "inbox_lines"), right, fresh_dir(spark, "inbox-product"))
     return store.cells()

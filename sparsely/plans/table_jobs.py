@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sparsely.functions.entries import stored_entries
 from sparsely.operators import order, product, stats
 from sparsely.operators.skew import fanout_by_index
-from sparsely.plans.catalog import table
+from sparsely.plans.catalog import line_table, table
 from sparsely.plans.file_jobs import read_result, sum_products_to_folder, write_product
 from sparsely.sinks.products import load_products, save_products
 from sparsely.sinks.text import write_entries
@@ -34,8 +34,8 @@ from sparsely.storage import fresh_dir
 
 def left_right_operands(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """M and N parsed from ``left_lines`` and ``right_lines``, every line validated."""
-    m = parse_entry_lines(table(spark, tables_dir, "left_lines"))
-    n = parse_entry_lines(table(spark, tables_dir, "right_lines"))
+    m = parse_entry_lines(line_table(spark, tables_dir, "left_lines"))
+    n = parse_entry_lines(line_table(spark, tables_dir, "right_lines"))
     return m, n
 
 
@@ -47,7 +47,7 @@ def entry_operands(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
 
 def read_left_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``left_lines`` validated and parsed into ``(i, j, v)``, one row per line."""
-    return parse_entry_lines(table(spark, tables_dir, "left_lines"))
+    return parse_entry_lines(line_table(spark, tables_dir, "left_lines"))
 
 
 def join_entry_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

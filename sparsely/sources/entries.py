@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsely.functions.entries import spread
 from sparsely.functions.grammar import entry_fields, entry_pattern, entry_values, strip_cr
 from sparsely.sources.lines import raw_lines, read_lines
 
@@ -38,7 +37,7 @@ def with_parsed(lines: DataFrame, sep: str = ",") -> DataFrame:
     expensive expression, the regular expression above all, runs once per line.
     """
     base = list(lines.columns)
-    staged = spread(lines).withColumn("_text", strip_cr(F.col("line")))
+    staged = lines.withColumn("_text", strip_cr(F.col("line")))
     staged = staged.withColumn("_fields", entry_fields(F.col("_text"), sep)).withColumn(
         "_match", F.coalesce(F.col("_text").rlike(entry_pattern(sep)), F.lit(False)))
     staged = staged.select(
@@ -84,7 +83,7 @@ def entries_of_lines(lines: DataFrame, sep: str = ",", keep_source: bool = False
     """Typed entries of lines already checked (every line is valid): split and cast only."""
     i, j, v = entry_values(F.col("line"), sep)
     cols = ["path", "line_no"] if keep_source else []
-    return spread(lines).select(*cols, i.alias("i"), j.alias("j"), v.alias("v"))
+    return lines.select(*cols, i.alias("i"), j.alias("j"), v.alias("v"))
 
 
 def parse_entry_lines(lines: DataFrame, sep: str = ",", keep_source: bool = False) -> DataFrame:

@@ -47,11 +47,16 @@ def assert_same_rows(got: pd.DataFrame, exp: pd.DataFrame, exact: bool = False)
     for c in keys:
         g[c] = g[c].astype(str)
         e[c] = e[c].astype(str)
+    signs = []
     for c in floats:
         g[c] = g[c].astype(float)
         e[c] = e[c].astype(float)
-    g = g.sort_values(keys + floats, na_position="first").reset_index(drop=True)
-    e = e.sort_values(keys + floats, na_position="first").reset_index(drop=True)
+        # -0.0 and 0.0 compare equal; order them by sign so exact checks line up
+        g["_sign_" + c] = np.signbit(g[c].to_numpy())
+        e["_sign_" + c] = np.signbit(e[c].to_numpy())
+        signs.append("_sign_" + c)
+    g = g.sort_values(keys + floats + signs, na_position="first").reset_index(drop=True)
+    e = e.sort_values(keys + floats + signs, na_position="first").reset_index(drop=True)
     for c in keys:
         diff = g[c] != e[c]
         assert not diff.any(), (c, g[diff].head(), e[diff].head())

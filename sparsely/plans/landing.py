@@ -16,10 +16,12 @@ the folder's lines as a ``(path, line_no, line, landed_at)`` table:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsely.operators.product import matmul
+from sparsely.operators.product import DEFAULT_BROADCAST_ENTRIES, fits_broadcast, matmul
 from sparsely.plans.catalog import line_table, table
 from sparsely.schema import ENTRY_SCHEMA
 from sparsely.sources.entries import check_lines, parse_entry_lines, with_parsed
@@ -106,15 +108,20 @@ class ProductTable:
     """A stored product ``sum_d (D_d x N)`` kept current by daily upserts.
 
     Layout under ``root``: ``versions/v=<n>`` holds each version of the cells,
-    ``merged`` is an append-only log of ``(day, version)``, and
-    ``quarantine/day=<d>`` holds each day's invalid lines. A merge writes a
-    new version, then logs it; a crash in between leaves an unlogged version
-    that the rerun overwrites, and a logged day is never merged twice.
+    ``merged`` is an append-only log of ``(day, version)``,
+    ``quarantine/day=<d>`` holds each day's invalid lines, and
+    ``staged/run=<id>`` the classified lines of one catch-up run, partitioned
+    by landing day and outcome so that each day reads only its own files. A
+    merge writes a new version, then logs it; a crash in between leaves an
+    unlogged version that the rerun overwrites, and a logged day is never
+    merged twice.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._days: set | None = None
+        self._version: int | None = None
 
     def _log(self) -> DataFrame | None:
         path = f"{self.root}/merged"
@@ -122,15 +129,21 @@ class ProductTable:
             return None
         return self.spark.read.schema("day date, version bigint").parquet(path)
 
-    def merged_days(self) -> list:
+    def _load_log(self) -> None:
         log = self._log()
-        return [] if log is None else [r["day"] for r in log.select("day").distinct().collect()]
+        rows = [] if log is None else log.collect()  # one row per merged day
+        self._days = {r["day"] for r in rows}
+        self._version = max((int(r["version"]) for r in rows), default=0)
+
+    def merged_days(self) -> set:
+        if self._days is None:
+            self._load_log()
+        return set(self._days)
 
     def version(self) -> int:
-        log = self._log()
-        if log is None:
-            return 0
-        return int(log.agg(F.max("version")).collect()[0][0] or 0)
+        if self._version is None:
+            self._load_log()
+        return self._version
 
     def cells(self) -> DataFrame:
         """The current product, one row per cell."""
@@ -139,19 +152,36 @@ class ProductTable:
             return self.spark.createDataFrame([], ENTRY_SCHEMA)
         return self.spark.read.schema(ENTRY_SCHEMA).parquet(f"{self.root}/versions/v={v}")
 
+    def quarantine(self) -> DataFrame:
+        """Invalid lines of every merged day: ``path, line_no, line``."""
+        path = f"{self.root}/quarantine"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], "path string, line_no bigint, line string")
+        return self.spark.read.parquet(path).select("path", "line_no", "line")
+
     def merge_day(self, day, lines: DataFrame, right: DataFrame, sep: str = ",") -> bool:
-        """Upsert ``D x N`` for one landing day's lines; False if the day was merged already."""
+        """Upsert ``D x N`` for one landing day's raw lines; False if the day was merged already."""
+        classified = classify(lines, sep)
+        return self.merge_classified(
+            day,
+            classified.where(F.col("status") == "valid").select("i", "j", "v"),
+            classified.where(F.col("status") == "quarantined").select("path", "line_no", "line"),
+            right,
+        )
+
+    def merge_classified(self, day, entries: DataFrame, invalid: DataFrame, right: DataFrame,
+                         entry_count: int | None = None) -> bool:
+        """Upsert one day's valid ``entries`` times ``right`` and keep its ``invalid`` lines.
+
+        ``right`` must fit the broadcast bound (checked once by the caller).
+        """
         if day in self.merged_days():
             return False
-        current_version = self.version()
-        classified = classify(lines, sep)
-        quarantine = classified.where(F.col("status") == "quarantined").select("path", "line_no", "line")
-        quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/day={day}")
-        delta_entries = classified.where(F.col("status") == "valid").select("i", "j", "v")
-        delta = matmul(delta_entries, right)
-        cur = self.cells()
+        invalid.write.mode("overwrite").parquet(f"{self.root}/quarantine/day={day}")
+        delta = matmul(entries, right, strategy="rows", m_entries=entry_count)
         merged = (
-            cur.withColumnRenamed("v", "old").join(delta.withColumnRenamed("v", "new"), ["i", "j"], "full_outer")
+            self.cells().withColumnRenamed("v", "old")
+            .join(delta.withColumnRenamed("v", "new"), ["i", "j"], "full_outer")
             .select(
                 "i", "j",
                 F.when(F.col("old").isNull(), F.col("new"))
@@ -159,21 +189,57 @@ class ProductTable:
                 .otherwise(F.col("old") + F.col("new")).alias("v"),
             )
         )
-        new_version = current_version + 1
+        new_version = self.version() + 1
         merged.write.mode("overwrite").parquet(f"{self.root}/versions/v={new_version}")
         log_row = self.spark.createDataFrame([(day, new_version)], "day date, version bigint")
         log_row.write.mode("append").parquet(f"{self.root}/merged")
+        self._days.add(day)
+        self._version = new_version
         return True
 
 
-def merge_by_landing_day(lines: DataFrame, right: DataFrame, root: str, sep: str = ",") -> ProductTable:
-    """Merge each UTC landing day of a landing table into the product table at ``root``, in day order."""
+def merge_by_landing_day(lines: DataFrame, right: DataFrame, root: str, sep: str = ",",
+                         broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES) -> ProductTable:
+    """Merge each UTC landing day of a landing table into the product table at ``root``, in day order.
+
+    Lines of days not merged yet are classified once, in one pass, into a
+    staging table partitioned by landing day and outcome; each day's merge
+    then reads only its own partition. N's entry count is checked once.
+    """
     spark = lines.sparkSession
-    dated = lines.withColumn("landing_day", landing_day(F.col("landed_at")))
-    days = [r["landing_day"] for r in dated.select("landing_day").distinct().orderBy("landing_day").collect()]
+    if not fits_broadcast(right, broadcast_entries):
+        raise ValueError("the right operand of a daily merge must fit the broadcast bound")
     store = ProductTable(spark, root)
-    for day in days:
-        store.merge_day(day, dated.where(F.col("landing_day") == F.lit(day)).drop("landing_day"), right, sep)
+    done = store.merged_days()
+    dated = lines.withColumn("landing_day", landing_day(F.col("landed_at")))
+    if done:
+        dated = dated.where(~F.col("landing_day").isin(sorted(done)))
+    staged_path = f"{store.root}/staged/run={uuid.uuid4().hex[:12]}"
+    parsed = with_parsed(dated, sep)
+    (parsed.select(
+        "landing_day",
+        F.when(F.col("e.valid"), F.lit("valid")).otherwise(F.lit("quarantined")).alias("status"),
+        "path", "line_no",
+        F.when(~F.col("e.valid"), F.col("line")).alias("line"),
+        F.col("e.i").alias("i"), F.col("e.j").alias("j"), F.col("e.v").alias("v"),
+    ).write.partitionBy("landing_day", "status").parquet(staged_path))
+    # schema given: a run with no pending lines writes no data files
+    staged = spark.read.schema(
+        "path string, line_no bigint, line string, i bigint, j bigint, v double, landing_day date, status string"
+    ).parquet(staged_path)
+    counts = {
+        (r["landing_day"], r["status"]): int(r["n"])
+        for r in staged.groupBy("landing_day", "status").agg(F.count(F.lit(1)).alias("n")).collect()
+    }  # one row per day and outcome
+    for day in sorted({d for d, _ in counts}):
+        on_day = staged.where(F.col("landing_day") == F.lit(day))
+        store.merge_classified(
+            day,
+            on_day.where(F.col("status") == "valid").select("i", "j", "v"),
+            on_day.where(F.col("status") == "quarantined").select("path", "line_no", "line"),
+            right,
+            entry_count=counts.get((day, "valid"), 0),
+        )
     return store
 
 

@@ -46,3 +46,15 @@ def test_values(spark):
 def test_nearest_double(spark, literal):
     row = parse(spark, [f"0,0,{literal}"])[0]
     assert row.e.v == float(literal)
+
+
+def test_line_table_failure_names_path_and_line(spark):
+    from sparsely.sources.entries import InvalidEntryLine, parse_entry_lines
+
+    # made-up lines of two files; the second file's third line is a header
+    rows = [("m/a.csv", n, "0,0,1") for n in range(1, 6)] + [("m/b.csv", 1, "0,1,2"), ("m/b.csv", 2, "1,1,2"),
+                                                            ("m/b.csv", 3, "i,j,v"), ("m/b.csv", 4, "")]
+    lines = spark.createDataFrame(rows, "path string, line_no bigint, line string")
+    with pytest.raises(InvalidEntryLine) as err:
+        parse_entry_lines(lines)
+    assert (err.value.path, err.value.line_no, err.value.line, err.value.invalid_lines) == ("m/b.csv", 3, "i,j,v", 2)

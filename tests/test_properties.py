@@ -104,3 +104,20 @@ def test_partition_count_does_not_change_cells(spark):
     a = random_matrix(spark, 13, 60, 30, 500)
     b = random_matrix(spark, 14, 30, 20, 300)
     assert as_dict(matmul(a, b, strategy="rows", partitions=1)) == as_dict(matmul(a, b, strategy="rows", partitions=16))
+
+
+def test_ordered_product_with_and_without_hot_rows(spark):
+    from sparsely.operators.product import matmul_ordered
+
+    a = random_matrix(spark, 15, 200, 30, 4000, hot_row=7)
+    b = random_matrix(spark, 16, 30, 20, 300)
+    expected = sorted(as_dict(matmul(a, b, strategy="broadcast")).items())
+    rows = [((r.i, r.j), r.v) for r in matmul_ordered(a, b).collect()]
+    assert rows == expected
+    old = skew.MIN_HOT_ROW_ENTRIES
+    skew.MIN_HOT_ROW_ENTRIES = 100
+    try:
+        rows = [((r.i, r.j), r.v) for r in matmul_ordered(a, b).collect()]
+    finally:
+        skew.MIN_HOT_ROW_ENTRIES = old
+    assert rows == expected

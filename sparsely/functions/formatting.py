@@ -7,13 +7,14 @@ with at least one digit after the point.
 
 Spark casts a double to text with the JVM's ``Double.toString``; before Java
 19 that sometimes prints more digits than needed (``1e23`` comes out as
-``9.999999999999999E22``, some values get 18 digits). Such outputs have 16 or
-more significant digits, so
-only those values are probed: if one digit fewer still casts back to the
-same double, a binary search over the precision of ``%.Ne`` (four probes)
-finds the shortest candidate of two or more digits, laid out in Java's
-notation. Everything is built-in expressions in generated code; a value
-whose Java text has 16 characters or fewer costs one cast and a length.
+``9.999999999999999E22``, some values get 18 digits). Such texts have 16 or
+more significant digits, so only those are probed: Java's digit string,
+rounded half up to one digit fewer, is cast back; if it still gives the
+same double, a binary search over the digit count (four probes) finds the
+shortest rounding of two or more digits that does. The result is laid out in
+Java's notation. Everything is built-in string and integer expressions in
+generated code; a value whose Java text has 16 characters or fewer costs one
+cast and a length, a longer one a split of its text and one probe.
 """
 
 from __future__ import annotations
@@ -24,52 +25,54 @@ from pyspark.sql import functions as F
 # Java's text has at most this many significant digits when it is already shortest.
 SHORT_DIGITS = 15
 
+# Java's digits (_D18, padded to 18 with zeros) rounded half up to `k` digits; may carry to k+1.
+_ROUNDED = ("(cast(substring(_D18, 1, {k}) AS bigint) "
+            "+ cast(substring(_D18, {k} + 1, 1) >= '5' AS bigint))")
+# That rounding scaled by the decimal exponent and cast back: equal to the value?
+_READS_BACK = ("cast(concat(_sign, cast(" + _ROUNDED + " AS string), 'E', cast(_e10 - {k} + 1 AS string)) "
+               "AS double) = {v}")
 
-def _sci(v: Column, p: int) -> Column:
-    return F.format_string(f"%.{p}e", v)
 
+def _least_count(col: str, lo: int = 2, hi: int = 17) -> Column:
+    """The least digit count in [lo, hi] whose rounding reads back, as a nested CASE.
 
-def _shortest_sci(v: Column, lo: int = 1, hi: int = 16) -> Column:
-    """``%.pe`` text for the least ``p`` in [lo, hi] that reads back to ``v``.
-
-    Reading back holds for every precision from the least one up, so a
-    nested CASE bisects and only one path of probes runs per value. ``p = 16``
-    (17 digits) always reads back.
+    Reading back holds for every count from the least one up, and 17 digits
+    always read back, so each level halves the range: four probes per value.
     """
     if lo == hi:
-        return _sci(v, lo)
+        return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(_sci(v, mid).cast("double") == v, _shortest_sci(v, lo, mid)).otherwise(
-        _shortest_sci(v, mid + 1, hi))
+    probe = F.expr(_READS_BACK.format(k=str(mid), v=f"`{col}`"))
+    return F.when(probe, _least_count(col, lo, mid)).otherwise(_least_count(col, mid + 1, hi))
 
 
 def with_double_text(df: DataFrame, col: str = "v", out: str = "v_text") -> DataFrame:
-    """Add ``out``: column ``col`` printed as Java prints it, in the shortest form that reads back.
-
-    Cost is paid only where needed: a text of 16 characters or fewer holds at
-    most 15 digits and is kept as is; a longer one has its digits counted,
-    and only when dropping one digit still reads back (Java's text was too
-    long) does the bisecting search run.
-    """
+    """Add ``out``: column ``col`` printed as Java prints it, in the shortest form that reads back."""
     v = F.col(col)
     staged = df.withColumn("_java", v.cast("string"))
-    finite_nonzero = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) & (v != 0.0)
-    # significant digits of Java's text: drop exponent, sign and point, then outer zeros
-    significant = F.length(F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(F.col("_java"), "E.*$", ""), "[-.]", ""), "^0+|0+$", ""))
-    staged = staged.withColumn(
-        "_sig", F.when((F.length("_java") > 16) & finite_nonzero, significant).otherwise(F.lit(0)))
+    long_text = (F.length("_java") > 16) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) & (v != 0.0)
+    # Java's text split into sign, mantissa digits and decimal exponent (long texts only)
+    unsigned = F.translate(F.col("_java"), "-", "")
+    mantissa = F.substring_index(unsigned, "E", 1)
+    exponent = F.when(unsigned.contains("E"), F.substring_index(unsigned, "E", -1).cast("int")).otherwise(F.lit(0))
+    staged = staged.withColumn("_sign", F.when(v < 0, F.lit("-")).otherwise(F.lit(""))).withColumn(
+        "_all", F.when(long_text, F.translate(mantissa, ".", ""))).withColumn(
+        "_point", F.when(long_text, F.instr(mantissa, ".") + exponent))
+    staged = staged.withColumn("_lead", F.length("_all") - F.length(F.ltrim(F.col("_all"), F.lit("0"))))
+    staged = staged.withColumn("_D", F.rtrim(F.ltrim(F.col("_all"), F.lit("0")), F.lit("0"))).withColumn(
+        "_e10", F.col("_point") - 2 - F.col("_lead"))
+    staged = staged.withColumn("_D18", F.rpad(F.col("_D"), 18, "0"))
     # one digit fewer reads back: Java's text is not the shortest, so search
-    one_fewer = (F.when(F.col("_sig") == 16, _sci(v, 14).cast("double") == v)
-                 .when(F.col("_sig") == 17, _sci(v, 15).cast("double") == v)
-                 .when(F.col("_sig") >= 18, _sci(v, 16).cast("double") == v)
-                 .otherwise(F.lit(False)))
-    staged = staged.withColumn("_sci", F.when((F.col("_sig") > SHORT_DIGITS) & one_fewer, _shortest_sci(v, 1, 16)))
-    staged = staged.withColumn("_d", F.regexp_replace(
-        F.concat(F.regexp_extract("_sci", r"([0-9])\.?([0-9]*)e", 1),
-                 F.regexp_extract("_sci", r"([0-9])\.?([0-9]*)e", 2)), "0+$", "")).withColumn(
-        "_e", F.regexp_extract("_sci", r"e([+-][0-9]+)$", 1).cast("int")).withColumn(
-        "_sign", F.when(v < 0, F.lit("-")).otherwise(F.lit("")))
+    fewer = F.least(F.length("_D") - 1, F.lit(17))
+    probe_fewer = F.expr(_READS_BACK.format(k="_fewer", v=f"`{col}`"))
+    staged = staged.withColumn("_fewer", fewer).withColumn(
+        "_search", F.coalesce(F.when(F.length("_D") > SHORT_DIGITS, probe_fewer), F.lit(False)))
+    # bisect the least digit count in [2, 17] that reads back; the CASE tree runs only when searching
+    staged = staged.withColumn("_lo", F.when(F.col("_search"), _least_count(col)))
+    # the chosen rounding: its digits (a carry adds one) and the exponent of its first digit
+    staged = staged.withColumn("_m", F.expr("cast(" + _ROUNDED.format(k="_lo") + " AS string)"))
+    staged = staged.withColumn("_d", F.rtrim(F.col("_m"), F.lit("0"))).withColumn(
+        "_e", F.col("_e10") + F.length("_m") - F.col("_lo"))
     decimal = F.expr(
         "CASE WHEN _e >= 0 THEN concat(_sign, rpad(substring(_d, 1, _e + 1), _e + 1, '0'), '.', "
         "CASE WHEN length(_d) > _e + 1 THEN substring(_d, _e + 2) ELSE '0' END) "
@@ -78,7 +81,9 @@ def with_double_text(df: DataFrame, col: str = "v", out: str = "v_text") -> Data
         "concat(_sign, substring(_d, 1, 1), '.', CASE WHEN length(_d) > 1 THEN substring(_d, 2) ELSE '0' END, "
         "'E', cast(_e AS string))")
     in_decimal_range = (F.abs(v) >= 1e-3) & (F.abs(v) < 1e7)
-    text = (F.when(F.col("_sci").isNull(), F.col("_java"))
+    text = (F.when(~F.col("_search"), F.col("_java"))
             .when(in_decimal_range, decimal)
             .otherwise(scientific))
-    return staged.withColumn(out, text).drop("_java", "_sig", "_sci", "_d", "_e", "_sign")
+    temps = ["_java", "_sign", "_all", "_point", "_lead", "_D", "_e10", "_D18", "_fewer", "_search",
+             "_lo", "_m", "_d", "_e"]
+    return staged.withColumn(out, text).drop(*temps)

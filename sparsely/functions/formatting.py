@@ -52,7 +52,7 @@ def with_double_text(df: DataFrame, col: str = "v", out: str = "v_text") -> Data
     staged = df.withColumn("_java", v.cast("string"))
     long_text = (F.length("_java") > 16) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) & (v != 0.0)
     # Java's text split into sign, mantissa digits and decimal exponent (long texts only)
-    unsigned = F.translate(F.col("_java"), "-", "")
+    unsigned = F.when(F.col("_java").startswith("-"), F.substring(F.col("_java"), 2, 40)).otherwise(F.col("_java"))
     mantissa = F.substring_index(unsigned, "E", 1)
     exponent = F.when(unsigned.contains("E"), F.substring_index(unsigned, "E", -1).cast("int")).otherwise(F.lit(0))
     staged = staged.withColumn("_sign", F.when(v < 0, F.lit("-")).otherwise(F.lit(""))).withColumn(
@@ -71,19 +71,19 @@ def with_double_text(df: DataFrame, col: str = "v", out: str = "v_text") -> Data
     staged = staged.withColumn("_lo", F.when(F.col("_search"), _least_count(col)))
     # the chosen rounding: its digits (a carry adds one) and the exponent of its first digit
     staged = staged.withColumn("_m", F.expr("cast(" + _ROUNDED.format(k="_lo") + " AS string)"))
-    staged = staged.withColumn("_d", F.rtrim(F.col("_m"), F.lit("0"))).withColumn(
-        "_e", F.col("_e10") + F.length("_m") - F.col("_lo"))
+    staged = staged.withColumn("_digits", F.rtrim(F.col("_m"), F.lit("0"))).withColumn(
+        "_exp", F.col("_e10") + F.length("_m") - F.col("_lo"))
     decimal = F.expr(
-        "CASE WHEN _e >= 0 THEN concat(_sign, rpad(substring(_d, 1, _e + 1), _e + 1, '0'), '.', "
-        "CASE WHEN length(_d) > _e + 1 THEN substring(_d, _e + 2) ELSE '0' END) "
-        "ELSE concat(_sign, '0.', repeat('0', -_e - 1), _d) END")
+        "CASE WHEN _exp >= 0 THEN concat(_sign, rpad(substring(_digits, 1, _exp + 1), _exp + 1, '0'), '.', "
+        "CASE WHEN length(_digits) > _exp + 1 THEN substring(_digits, _exp + 2) ELSE '0' END) "
+        "ELSE concat(_sign, '0.', repeat('0', -_exp - 1), _digits) END")
     scientific = F.expr(
-        "concat(_sign, substring(_d, 1, 1), '.', CASE WHEN length(_d) > 1 THEN substring(_d, 2) ELSE '0' END, "
-        "'E', cast(_e AS string))")
+        "concat(_sign, substring(_digits, 1, 1), '.', CASE WHEN length(_digits) > 1 THEN substring(_digits, 2) ELSE '0' END, "
+        "'E', cast(_exp AS string))")
     in_decimal_range = (F.abs(v) >= 1e-3) & (F.abs(v) < 1e7)
     text = (F.when(~F.col("_search"), F.col("_java"))
             .when(in_decimal_range, decimal)
             .otherwise(scientific))
     temps = ["_java", "_sign", "_all", "_point", "_lead", "_D", "_e10", "_D18", "_fewer", "_search",
-             "_lo", "_m", "_d", "_e"]
+             "_lo", "_m", "_digits", "_exp"]
     return staged.withColumn(out, text).drop(*temps)

@@ -7,6 +7,7 @@ from sparsely.operators.product import (
     gram,
     join_entries,
     matmul,
+    matmul_ordered,
     partial_products,
     partial_products_of,
     sum_cells,
@@ -19,6 +20,7 @@ __all__ = [
     "gram",
     "join_entries",
     "matmul",
+    "matmul_ordered",
     "order_cells",
     "partial_products",
     "partial_products_of",

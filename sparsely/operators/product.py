@@ -212,7 +212,8 @@ def partial_products_of(
     return left.join(right, keys).select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
 
 
-def _row_chain(m: DataFrame, rights: list[DataFrame], partitions: int | None) -> DataFrame:
+def _row_chain(m: DataFrame, rights: list[DataFrame], partitions: int | None,
+               m_entries: int | None = None) -> DataFrame:
     """``M x N1 x N2 ...`` with every ``N`` broadcast: one shuffle of M for the whole chain.
 
     Row ``i`` of every intermediate product depends only on row ``i`` of M, so
@@ -221,7 +222,7 @@ def _row_chain(m: DataFrame, rights: list[DataFrame], partitions: int | None) ->
     map-side pre-summed path at every step.
     """
     p = _partitions(m, partitions)
-    hot = skew.hot_rows(m, p)
+    hot = skew.hot_rows(m, p, total=m_entries)
 
     def run(rows: DataFrame, clustered: bool) -> DataFrame:
         cur = rows
@@ -254,12 +255,14 @@ def chain(*matrices: DataFrame, **options) -> DataFrame:
         raise ValueError("a chain needs at least two matrices")
     first = stored_entries(matrices[0])
     rights = [stored_entries(x) for x in matrices[1:]]
+    # M's entry count describes the first operand only
+    m_entries = options.pop("m_entries", None)
     limit = options.get("broadcast_entries", DEFAULT_BROADCAST_ENTRIES)
     if options.get("strategy", "auto") in ("auto", "rows") and all(fits_broadcast(n, limit) for n in rights):
-        return _row_chain(first, rights, options.get("partitions"))
+        return _row_chain(first, rights, options.get("partitions"), m_entries)
     out = first
     for pos, nxt in enumerate(rights):
-        out = matmul(out, nxt, **options)
+        out = matmul(out, nxt, **options, m_entries=m_entries if pos == 0 else None)
         if pos < len(rights) - 1:
             checkpoint_root(out.sparkSession)
             out = out.checkpoint()

@@ -63,8 +63,8 @@ def estimate_result_cells(m: DataFrame, n: DataFrame, lg_k: int = 18,
     Partial products are formed as in a product but never shuffled: each task
     folds the 64-bit hashes of its cells into a HyperLogLog sketch with
     ``2**lg_k`` registers (relative standard error about ``1.04 / 2**(lg_k/2)``,
-    0.2% at the default) and only the sketches are merged. The product count
-    comes from per-index entry counts.
+    0.2% at the default) and only the sketches are merged. The same pass
+    counts the joined pairs, which is the exact number of products.
     """
     from sparsely.operators import skew
 
@@ -83,10 +83,10 @@ def estimate_result_cells(m: DataFrame, n: DataFrame, lg_k: int = 18,
             left = m.select("i", F.col("j").alias("k"))
             right = n.select(F.col("i").alias("k"), "j")
             keys = ["k"]
-    products = fanout_by_index(m, n).agg(F.sum("products")).collect()[0][0] or 0
+    # every joined row is one partial product, so the same pass counts them exactly
     return left.join(right, keys).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("i", "j"), lg_k)).cast("double").alias("cells_estimate"),
-        F.lit(int(products)).cast("bigint").alias("products"),
+        F.count(F.lit(1)).cast("bigint").alias("products"),
     )
 
 

@@ -28,7 +28,7 @@ from sparsely.plans.catalog import line_table, table
 from sparsely.plans.file_jobs import read_result, sum_products_to_folder, write_product
 from sparsely.sinks.products import load_products, save_products
 from sparsely.sinks.text import write_entries
-from sparsely.sources.entries import parse_entry_lines
+from sparsely.sources.entries import check_lines, entries_of_lines, parse_entry_lines
 from sparsely.storage import fresh_dir
 
 
@@ -151,8 +151,11 @@ def line_cell_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(left_lines x right_lines) x right_lines``: two steps through the square right matrix."""
-    m, n = left_right_operands(spark, tables_dir)
-    return product.chain(m, n, n)
+    left = line_table(spark, tables_dir, "left_lines")
+    m_lines = check_lines(left)
+    m = entries_of_lines(left)
+    n = parse_entry_lines(line_table(spark, tables_dir, "right_lines"))
+    return product.chain(m, n, n, m_entries=m_lines)
 
 
 def left_entry_gram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,16 +46,38 @@ from sparsely.operators import skew
 DEFAULT_BROADCAST_ENTRIES = 2_000_000
 
 
-def join_entries(m: DataFrame, n: DataFrame) -> DataFrame:
+def join_entries(
+    m: DataFrame,
+    n: DataFrame,
+    broadcast_entries: int | None = None,
+    task_products: int = skew.DEFAULT_TASK_PRODUCTS,
+) -> DataFrame:
     """Pair every left entry with every right entry of the same inner index.
 
     Returns ``k, i, j, mv, nv``: ``k = m.j = n.i``, ``i = m.i``, ``j = n.j``.
     Inner and many-to-many; repeated entries pair separately. Both sides are
-    renamed before the join, so ``join_entries(a, a)`` is unambiguous.
+    renamed before the join, so ``join_entries(a, a)`` is unambiguous. N is
+    broadcast when its entry count is within ``broadcast_entries``; otherwise
+    both sides are shuffled on the inner index, hot indices split into
+    several join keys.
     """
-    left = stored_entries(m).select(F.col("j").alias("k"), "i", F.col("v").alias("mv"))
-    right = stored_entries(n).select(F.col("i").alias("k"), "j", F.col("v").alias("nv"))
-    return left.join(right, "k", "inner").select("k", "i", "j", "mv", "nv")
+    m = stored_entries(m)
+    n = stored_entries(n)
+    limit = DEFAULT_BROADCAST_ENTRIES if broadcast_entries is None else broadcast_entries
+    if fits_broadcast(n, limit):
+        left = m.select(F.col("j").alias("k"), "i", F.col("v").alias("mv"))
+        right = F.broadcast(n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv")))
+        keys = ["k"]
+    else:
+        hot = skew.hot_inner_indices(m, n, task_products)
+        if hot:
+            left, right = skew.salt_sides(m, n, hot, task_products)
+            keys = ["k", "salt"]
+        else:
+            left = m.select(F.col("j").alias("k"), "i", F.col("v").alias("mv"))
+            right = n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv"))
+            keys = ["k"]
+    return left.join(right, keys).select("k", "i", "j", "mv", "nv")
 
 
 def partial_products(joined: DataFrame) -> DataFrame:
@@ -190,26 +212,11 @@ def partial_products_of(
 ) -> DataFrame:
     """Every partial product ``(i, j, m.v * n.v)`` of ``M x N``, unsummed.
 
-    Joins like ``matmul`` (broadcast N when its entry count allows, else a
-    salted shuffle join), without the per-cell sum, so a cell repeats once per
-    joined pair.
+    Joins like ``join_entries`` (broadcast N when its entry count allows,
+    else a salted shuffle join), without the per-cell sum, so a cell repeats
+    once per joined pair.
     """
-    m = stored_entries(m)
-    n = stored_entries(n)
-    if fits_broadcast(n, broadcast_entries):
-        left = m.select("i", F.col("j").alias("k"), F.col("v").alias("mv"))
-        right = F.broadcast(n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv")))
-        keys = ["k"]
-    else:
-        hot = skew.hot_inner_indices(m, n, task_products)
-        if hot:
-            left, right = skew.salt_sides(m, n, hot, task_products)
-            keys = ["k", "salt"]
-        else:
-            left = m.select(F.col("j").alias("k"), "i", F.col("v").alias("mv"))
-            right = n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv"))
-            keys = ["k"]
-    return left.join(right, keys).select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
+    return partial_products(join_entries(m, n, broadcast_entries, task_products))
 
 
 def _row_chain(m: DataFrame, rights: list[DataFrame], partitions: int | None,

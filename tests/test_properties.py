@@ -121,3 +121,14 @@ def test_ordered_product_with_and_without_hot_rows(spark):
     finally:
         skew.MIN_HOT_ROW_ENTRIES = old
     assert rows == expected
+
+
+def test_salted_join_keeps_every_pair(spark):
+    from sparsely.operators.product import join_entries
+
+    a = random_matrix(spark, 17, 300, 50, 3000, hot_col=3)
+    b = random_matrix(spark, 18, 50, 40, 800, hot_row=3)
+    cols = ["k", "i", "j", "mv", "nv"]
+    plain = sorted(tuple(r) for r in join_entries(a, b).select(*cols).collect())
+    salted = sorted(tuple(r) for r in join_entries(a, b, broadcast_entries=10, task_products=2000).select(*cols).collect())
+    assert salted == plain

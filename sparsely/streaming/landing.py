@@ -24,11 +24,16 @@ from sparsely.operators.product import DEFAULT_BROADCAST_ENTRIES, fits_broadcast
 from sparsely.plans.landing import classify
 from sparsely.schema import ENTRY_SCHEMA
 from sparsely.sources.lines import read_lines
-from sparsely.storage import path_exists
+from sparsely.storage import list_files, path_exists
 
 
 class StreamStore:
-    """Folders a landing stream writes: ``deltas/batch=<id>`` and ``quarantine/batch=<id>``."""
+    """Folders a landing stream writes: ``deltas/batch=<id>`` and ``quarantine/batch=<id>``.
+
+    ``compact`` folds the deltas up to some batch ``b`` into ``base/v=<b>``;
+    the product is then that base plus the deltas after ``b`` only, so
+    reading it costs the same however many batches have run.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,11 +47,59 @@ class StreamStore:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def base_path(self) -> str:
+        return f"{self.root}/base"
+
+    def _batches(self) -> list[int]:
+        return sorted(int(name.split("=", 1)[1]) for name in list_files(self.spark, self.deltas)
+                      if name.startswith("batch="))
+
+    def _base(self) -> int | None:
+        versions = [int(name.split("=", 1)[1]) for name in list_files(self.spark, self.base_path)
+                    if name.startswith("v=") and path_exists(self.spark, f"{self.base_path}/{name}/_SUCCESS")]
+        return max(versions) if versions else None
+
+    def _parts(self, upto: int | None = None) -> DataFrame | None:
+        """The stored base and the deltas after it (up to batch ``upto``), unsummed."""
+        base = self._base()
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(ENTRY_SCHEMA).parquet(f"{self.base_path}/v={base}"))
+        if path_exists(self.spark, self.deltas):
+            deltas = self.spark.read.schema("i bigint, j bigint, v double, batch bigint").parquet(self.deltas)
+            after = F.col("batch") > F.lit(-1 if base is None else base)
+            if upto is not None:
+                after = after & (F.col("batch") <= F.lit(upto))
+            parts.append(deltas.where(after).select("i", "j", "v"))
+        if not parts:
+            return None
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def cells(self) -> DataFrame:
-        """The product so far: the per-cell sum over every batch's delta."""
-        if not path_exists(self.spark, self.deltas):
+        """The product so far: the per-cell sum of the base and every later batch's delta."""
+        parts = self._parts()
+        if parts is None:
             return self.spark.createDataFrame([], ENTRY_SCHEMA)
-        return sum_cells(self.spark.read.schema(ENTRY_SCHEMA).parquet(self.deltas).select("i", "j", "v"))
+        return sum_cells(parts)
+
+    def compact(self) -> int | None:
+        """Fold the base and all deltas written so far into a new base; returns its batch id.
+
+        Safe while the stream runs: the batches folded are fixed by one
+        listing, and a batch replayed later with the same id is already in
+        the base, so it is never counted twice.
+        """
+        batches = self._batches()
+        base = self._base()
+        if not batches or (base is not None and batches[-1] <= base):
+            return base
+        upto = batches[-1]
+        sum_cells(self._parts(upto)).write.mode("overwrite").parquet(f"{self.base_path}/v={upto}")
+        return upto
 
     def quarantine(self) -> DataFrame:
         """Every invalid line seen so far: ``path, line_no, line``."""

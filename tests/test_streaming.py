@@ -32,8 +32,17 @@ def test_landing_stream_restart(spark, workdir):
                          files_per_batch=1).awaitTermination()
     start_landing_stream(spark, f"{root}/inbox", store_root, ck, right=right, relative_to=root).awaitTermination()
     store = StreamStore(spark, store_root)
-    cells = {(r.i, r.j): r.v for r in store.cells().collect()}
-    assert cells == {(0, 0): 2.0, (5, 0): 2.0 * 3.0 + 2.0 + 2.0, (5, 1): 2.0, (7, 0): 3.0, (7, 1): 1.0}
+    expected = {(0, 0): 2.0, (5, 0): 2.0 * 3.0 + 2.0 + 2.0, (5, 1): 2.0, (7, 0): 3.0, (7, 1): 1.0}
+    assert {(r.i, r.j): r.v for r in store.cells().collect()} == expected
+    # folding the deltas into a base changes nothing, also when more files land afterwards
+    assert store.compact() is not None
+    assert {(r.i, r.j): r.v for r in store.cells().collect()} == expected
+    land(root, "inbox/dt=2026-11-03/d.csv", ["0,0,1"], 5000)
+    start_landing_stream(spark, f"{root}/inbox", store_root, ck, right=right, relative_to=root).awaitTermination()
+    expected[(0, 0)] += 2.0
+    assert {(r.i, r.j): r.v for r in store.cells().collect()} == expected
+    store.compact()
+    assert {(r.i, r.j): r.v for r in store.cells().collect()} == expected
     quarantine = sorted(tuple(r) for r in store.quarantine().collect())
     assert quarantine == [("inbox/dt=2026-11-01/a.csv", 2, "i,j,v"),
                           ("inbox/dt=2026-11-02/b-copy.csv", 2, ""),

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsely.operators.product import DEFAULT_BROADCAST_ENTRIES, fits_broadcast, matmul
-from sparsely.plans.catalog import line_table, table
+from sparsely.plans.catalog import line_table
 from sparsely.schema import ENTRY_SCHEMA
 from sparsely.sources.entries import check_lines, parse_entry_lines, with_parsed
 from sparsely.storage import fresh_dir, path_exists, refuse_existing

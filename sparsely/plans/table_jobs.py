@@ -19,7 +19,6 @@ folder read back) stays valid.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparsely.functions.entries import stored_entries
 from sparsely.operators import order, product, stats

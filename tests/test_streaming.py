@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from sparsely.operators.product import matmul
 from sparsely.streaming.landing import StreamStore, start_entry_stream, start_landing_stream

@@ -9,7 +9,8 @@ stored as one delta.
 Exactly once, also across restarts: the stream's checkpoint records which
 files each batch took, and every batch writes only to folders named by its
 batch id, replacing them if a batch is replayed after a failure. The
-current product is the per-cell sum over all deltas (``StreamStore.cells``).
+current product is the per-cell sum over all deltas (``StreamStore.cells``);
+``StreamStore.compact`` folds them into a base so that sum stays small.
 Files that land late are taken like any other; nothing is dropped for
 lateness, and a copy under another name counts again.
 """

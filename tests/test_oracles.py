@@ -1,4 +1,4 @@
-"""Every table job against its reference SQL, on the smallest tables and the odd ones."""
+"""Every table job against the SQL statement of what it returns, on the smallest tables and the odd ones."""
 
 from __future__ import annotations
 

@@ -51,6 +51,7 @@ def join_entries(
     n: DataFrame,
     broadcast_entries: int | None = None,
     task_products: int = skew.DEFAULT_TASK_PRODUCTS,
+    n_entries: int | None = None,
 ) -> DataFrame:
     """Pair every left entry with every right entry of the same inner index.
 
@@ -64,7 +65,7 @@ def join_entries(
     m = stored_entries(m)
     n = stored_entries(n)
     limit = DEFAULT_BROADCAST_ENTRIES if broadcast_entries is None else broadcast_entries
-    if fits_broadcast(n, limit):
+    if fits_broadcast(n, limit, n_entries):
         left = m.select(F.col("j").alias("k"), "i", F.col("v").alias("mv"))
         right = F.broadcast(n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv")))
         keys = ["k"]
@@ -94,8 +95,14 @@ def sum_cells(entries: DataFrame) -> DataFrame:
     return entries.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
-def fits_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_ENTRIES) -> bool:
-    """True when ``df`` has at most ``limit`` rows; counts no further than ``limit + 1``."""
+def fits_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_ENTRIES, known: int | None = None) -> bool:
+    """True when ``df`` has at most ``limit`` rows; counts no further than ``limit + 1``.
+
+    ``known`` is a row count the caller already has (an upper bound will do),
+    which spares the count.
+    """
+    if known is not None:
+        return known <= limit
     return df.limit(limit + 1).count() <= limit
 
 
@@ -147,20 +154,22 @@ def matmul(
     task_products: int = skew.DEFAULT_TASK_PRODUCTS,
     partitions: int | None = None,
     m_entries: int | None = None,
+    n_entries: int | None = None,
 ) -> DataFrame:
     """The sparse product ``C = M x N`` as a lazy ``(i, j, v)`` DataFrame, one row per cell.
 
     ``strategy`` is ``auto`` (``rows`` when N's entry count is within
     ``broadcast_entries``, else ``shuffle``), ``broadcast``, ``rows`` or
-    ``shuffle``. ``m_entries``, when the caller already knows M's entry count,
-    spares one count for hot-row detection. Rows holding a null are absent
+    ``shuffle``. ``m_entries`` and ``n_entries``, when the caller already
+    knows the entry counts (upper bounds will do), spare the counts for
+    hot-row detection and the broadcast check. Rows holding a null are absent
     entries. Shapes are never compared: an index on one side only just
     contributes nothing.
     """
     m = stored_entries(m)
     n = stored_entries(n)
     if strategy == "auto":
-        strategy = "rows" if fits_broadcast(n, broadcast_entries) else "shuffle"
+        strategy = "rows" if fits_broadcast(n, broadcast_entries, n_entries) else "shuffle"
     if strategy == "broadcast":
         return _broadcast_product(m, n, cluster_rows=False, partitions=partitions)
     if strategy == "rows":
@@ -177,6 +186,7 @@ def matmul_ordered(
     task_products: int = skew.DEFAULT_TASK_PRODUCTS,
     partitions: int | None = None,
     m_entries: int | None = None,
+    n_entries: int | None = None,
 ) -> DataFrame:
     """``M x N`` with its cells in row-major order across partitions, ready to write.
 
@@ -191,7 +201,7 @@ def matmul_ordered(
     m = stored_entries(m)
     n = stored_entries(n)
     order = [F.col("i").asc(), F.col("j").asc()]
-    if fits_broadcast(n, broadcast_entries):
+    if fits_broadcast(n, broadcast_entries, n_entries):
         p = _partitions(m, partitions)
         if not skew.hot_rows(m, p, total=m_entries):
             left = m.select("i", F.col("j").alias("k"), F.col("v").alias("mv")).repartitionByRange(p, "i")
@@ -209,6 +219,7 @@ def partial_products_of(
     n: DataFrame,
     broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES,
     task_products: int = skew.DEFAULT_TASK_PRODUCTS,
+    n_entries: int | None = None,
 ) -> DataFrame:
     """Every partial product ``(i, j, m.v * n.v)`` of ``M x N``, unsummed.
 
@@ -216,7 +227,7 @@ def partial_products_of(
     else a salted shuffle join), without the per-cell sum, so a cell repeats
     once per joined pair.
     """
-    return partial_products(join_entries(m, n, broadcast_entries, task_products))
+    return partial_products(join_entries(m, n, broadcast_entries, task_products, n_entries))
 
 
 def _row_chain(m: DataFrame, rights: list[DataFrame], partitions: int | None,

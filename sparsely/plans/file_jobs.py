@@ -39,15 +39,15 @@ def multiply_files(
     """Multiply two coordinate files (or folders) and write the ordered result."""
     refuse_existing(spark, result_path, products_path)
     m_lines = check_files(spark, left_path, sep)
-    check_files(spark, right_path, sep)
+    n_lines = check_files(spark, right_path, sep)
     m = read_entries(spark, left_path, sep, validate=False)
     n = read_entries(spark, right_path, sep, validate=False)
     if products_path is not None:
-        save_products(partial_products_of(m, n), products_path)
+        save_products(partial_products_of(m, n, n_entries=n_lines), products_path)
         cells = sum_cells(load_products(spark, products_path))
         write_entries(order_cells(cells), result_path, out_sep)
     else:
-        write_entries(matmul_ordered(m, n, m_entries=m_lines), result_path, out_sep)
+        write_entries(matmul_ordered(m, n, m_entries=m_lines, n_entries=n_lines), result_path, out_sep)
 
 
 def sum_products_to_folder(spark: SparkSession, products_path: str, result_path: str,

@@ -1,4 +1,6 @@
-"""Command line: ``spark-submit -m sparsely.plans.cli LEFT RIGHT PRODUCTS RESULT``.
+"""Command line: ``spark-submit --py-files sparsely.zip sparsely/plans/cli.py LEFT RIGHT PRODUCTS RESULT``.
+
+Locally, ``python -m sparsely.plans.cli LEFT RIGHT PRODUCTS RESULT`` does the same.
 
 Multiplies the coordinate files LEFT and RIGHT, keeps the partial products
 at PRODUCTS (pass ``-`` to keep none) and writes the row-major result to

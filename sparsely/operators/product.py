@@ -96,14 +96,17 @@ def sum_cells(entries: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_ENTRIES, known: int | None = None) -> bool:
-    """True when ``df`` has at most ``limit`` rows; counts no further than ``limit + 1``.
+    """True when ``df`` has at most ``limit`` rows.
 
-    ``known`` is a row count the caller already has (an upper bound will do),
-    which spares the count.
+    The rows are counted exactly, each task counting its own and only the
+    counts travel; that reads the operand once, which a product of a large
+    operand does anyway. (A ``limit`` before the count would funnel up to
+    ``limit`` rows through one task.) ``known`` is a row count the caller
+    already has (an upper bound will do), which spares the count.
     """
     if known is not None:
         return known <= limit
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= limit
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:

@@ -275,11 +275,14 @@ def chain(*matrices: DataFrame, **options) -> DataFrame:
     if len(matrices) < 2:
         raise ValueError("a chain needs at least two matrices")
     first = stored_entries(matrices[0])
-    rights = [stored_entries(x) for x in matrices[1:]]
+    # an operand used twice (A x N x N) is filtered, and later counted, once
+    distinct = {id(x): stored_entries(x) for x in matrices[1:]}
+    rights = [distinct[id(x)] for x in matrices[1:]]
     # M's entry count describes the first operand only
     m_entries = options.pop("m_entries", None)
     limit = options.get("broadcast_entries", DEFAULT_BROADCAST_ENTRIES)
-    if options.get("strategy", "auto") in ("auto", "rows") and all(fits_broadcast(n, limit) for n in rights):
+    if options.get("strategy", "auto") in ("auto", "rows") and all(
+            fits_broadcast(n, limit) for n in distinct.values()):
         return _row_chain(first, rights, options.get("partitions"), m_entries)
     out = first
     for pos, nxt in enumerate(rights):

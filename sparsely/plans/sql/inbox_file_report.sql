@@ -10,7 +10,7 @@ WITH stripped AS (
     FROM stripped
 )
 SELECT path, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid, count(*) FILTER (WHERE NOT valid) AS invalid,
-       max(landed_at) AS landed_at,
+       timezone('UTC', max(landed_at)) AS landed_at,
        CAST(regexp_extract(path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS day,
        CAST(timezone('UTC', max(landed_at)) AS DATE) > CAST(regexp_extract(path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS late
 FROM checked GROUP BY path

@@ -57,7 +57,8 @@ def test_inbox_report(spark, scale):
     tables = os.path.join(data_dir(), scale)
     got = landing.inbox_report(spark, tables).toPandas()
     exp = duck_over(tables).execute(sql.load("inbox_file_report")).df()
-    exp["landed_at"] = exp["landed_at"].dt.tz_localize(None)
+    if getattr(exp["landed_at"].dt, "tz", None) is not None:
+        exp["landed_at"] = exp["landed_at"].dt.tz_localize(None)
     got["day"] = got["day"].astype(str)
     exp["day"] = exp["day"].dt.date.astype(str)
     assert_same_rows(got[sorted(got.columns)], exp[sorted(exp.columns)])

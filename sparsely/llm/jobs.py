@@ -3,11 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparsely.llm import jaccard_join
+from sparsely.llm import fingerprints, jaccard_join, mixing
 from sparsely.llm.tables import read_table
 
 
 def document_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: sets of 4 words, similarity 0.85 or more."""
     return jaccard_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+#: Weights that sources take in turn; size of the mix against all words; most copies of a document.
+MIX = {"weights": (3, 1, 2), "share": 1.5, "most": 2}
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes of every document: sources weigh 3, 1, 2 in turn."""
+    rows = mixing.mixed(read_table(spark, tables_dir, "documents"), **MIX)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return rows.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited text's and to its neighbour's."""
+    return fingerprints.compared_with_edits(read_table(spark, tables_dir, "documents"))

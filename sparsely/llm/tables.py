@@ -67,3 +67,9 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
         context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
         _shipped.add(context.applicationId)
     return df.mapInArrow(function, schema)
+
+
+def beside(rows: DataFrame, other: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``rows`` with the columns of the slim table ``other`` that has the same ``key``; null equals null."""
+    other = other.withColumnRenamed(key, "_key")
+    return rows.join(small(other), F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsely.llm import fingerprints, jaccard_join, mixing
+from sparsely.llm import decontamination, fingerprints, jaccard_join, languages, mixing, sharding, urls
 from sparsely.llm.tables import read_table
 
 
@@ -28,3 +28,45 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited text's and to its neighbour's."""
     return fingerprints.compared_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in passages of the benchmark."""
+    return decontamination.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def held_out() -> F.Column:
+    """The quarter of documents that language models don't learn from."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(4)) == 2
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", held_out())
+    model = languages.train(docs.where("not held_out"))
+    return languages.identified(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen shards of all documents along a curve through source, language and length."""
+    docs = read_table(spark, tables_dir, "documents")
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    crc = F.crc32(F.coalesce("text", F.lit("")))
+    dimensions = sharding.document_dimensions()
+    slim = docs.select("doc_id", size.alias("size"), crc.alias("text_crc32"), *(value.alias(name) for name, value in dimensions.items()))
+    rows = sharding.sharded(slim, {name: F.col(name) for name in dimensions})
+    return rows.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule that decides about each page's URL, and its verdict."""
+    return urls.judged(read_table(spark, tables_dir, "pages"), spark.createDataFrame(URL_RULES, "rule string, verdict string"))

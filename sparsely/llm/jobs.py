@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsely.llm import decontamination, fingerprints, jaccard_join, languages, mixing, sharding, urls
+from sparsely.llm import decontamination, fingerprints, jaccard_join, languages, mixing, quality, sharding, urls
 from sparsely.llm.tables import read_table
 
 
@@ -70,3 +70,9 @@ URL_RULES = [
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule that decides about each page's URL, and its verdict."""
     return urls.judged(read_table(spark, tables_dir, "pages"), spark.createDataFrame(URL_RULES, "rule string, verdict string"))
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn for their likeness to those labelled good; as large a share as is labelled so."""
+    docs, share = quality.with_labels(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return quality.resampled(docs, share)

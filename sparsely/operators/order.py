@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparsely.functions.entries import stored_entries
+from sparsely.operators.product import matmul
+
 
 def order_cells(cells: DataFrame) -> DataFrame:
     """Cells sorted by ``i`` then ``j`` ascending (negative indices first, 2 before 10).
@@ -26,3 +29,15 @@ def first_cells(cells: DataFrame, count: int = 1000) -> DataFrame:
     # the window covers at most `count` rows, already reduced by the limit
     w = Window.orderBy(F.col("i").asc(), F.col("j").asc())
     return top.select(F.row_number().over(w).cast("int").alias("pos"), "i", "j", "v")
+
+
+def first_product_cells(m: DataFrame, n: DataFrame, count: int = 1000) -> DataFrame:
+    """``first_cells`` of ``M x N`` without forming the whole product.
+
+    Every row of M that meets a row of N has at least one cell, so the first ``count``
+    such rows hold the first ``count`` cells, and only they are multiplied.
+    """
+    m, n = stored_entries(m), stored_entries(n)
+    meeting = m.join(n.select(F.col("i").alias("j")).distinct(), "j", "left_semi")
+    rows = meeting.select("i").distinct().orderBy("i").limit(count)
+    return first_cells(matmul(m.join(F.broadcast(rows), "i", "left_semi"), n), count)

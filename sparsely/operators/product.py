@@ -161,9 +161,9 @@ def matmul(
 ) -> DataFrame:
     """The sparse product ``C = M x N`` as a lazy ``(i, j, v)`` DataFrame, one row per cell.
 
-    ``strategy`` is ``auto`` (``rows`` when N's entry count is within
-    ``broadcast_entries``, else ``shuffle``), ``broadcast``, ``rows`` or
-    ``shuffle``. ``m_entries`` and ``n_entries``, when the caller already
+    ``strategy`` is ``auto`` (same as ``rows``), ``broadcast``, ``rows`` or
+    ``shuffle``. Whatever is asked for, an N of more than ``broadcast_entries``
+    entries takes the ``shuffle`` plan. ``m_entries`` and ``n_entries``, when the caller already
     knows the entry counts (upper bounds will do), spare the counts for
     hot-row detection and the broadcast check. Rows holding a null are absent
     entries. Shapes are never compared: an index on one side only just
@@ -171,15 +171,15 @@ def matmul(
     """
     m = stored_entries(m)
     n = stored_entries(n)
-    if strategy == "auto":
-        strategy = "rows" if fits_broadcast(n, broadcast_entries, n_entries) else "shuffle"
+    if strategy not in ("auto", "rows", "broadcast", "shuffle"):
+        raise ValueError(f"unknown product strategy: {strategy}")
+    if strategy != "shuffle" and not fits_broadcast(n, broadcast_entries, n_entries):
+        strategy = "shuffle"
     if strategy == "broadcast":
         return _broadcast_product(m, n, cluster_rows=False, partitions=partitions)
-    if strategy == "rows":
-        return _row_clustered_product(m, n, partitions, m_entries)
     if strategy == "shuffle":
         return _shuffle_product(m, n, task_products)
-    raise ValueError(f"unknown product strategy: {strategy}")
+    return _row_clustered_product(m, n, partitions, m_entries)
 
 
 def matmul_ordered(

@@ -6,10 +6,10 @@ hold, even when its input is only a few megabytes (below AQE's skew
 threshold, which looks at bytes, not at the pairs they form).
 
 ``hot_inner_indices`` counts entries per index on both sides; the counts are
-aggregated map-side, and only the indices whose pair count exceeds the
-per-task target come back to the driver, at most ``max_hot`` of them, so the
-list has a proven size bound. Every other index takes the ordinary path,
-which is exact, so capping the list only affects balance, never results.
+aggregated map-side, and only the indices whose pair count exceeds both the
+per-task target and a small share of one task's fair part of all such pairs
+come back to the driver. At most ``HOT_PER_PARTITION`` indices a partition can
+exceed that share, so the list is bounded without leaving any of them out.
 
 ``salt_sides`` then splits each hot index ``k`` into ``a_k * b_k`` join
 keys: left entries are spread over ``a_k`` buckets by a hash of their content
@@ -25,8 +25,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparsely.storage import checkpoint_root
+
 DEFAULT_TASK_PRODUCTS = 4_000_000
-DEFAULT_MAX_HOT = 10_000
+# An index or node is hot when it holds more than this part of a task's fair share.
+HOT_PER_PARTITION = 16
 # A row is never called hot below this many entries, whatever the task count.
 MIN_HOT_ROW_ENTRIES = 10_000
 # Expected sample hits of a row right at the hot limit.
@@ -34,12 +37,12 @@ SAMPLE_HITS = 400
 
 
 def hot_rows(m: DataFrame, partitions: int, total: int | None = None, share: float = 0.5,
-             max_hot: int = DEFAULT_MAX_HOT, seed: int = 17) -> list[int]:
+             seed: int = 17) -> list[int]:
     """Row indices of M holding more than ``share`` of one task's fair part of the entries.
 
     Found from a Bernoulli sample sized so that a row at the limit shows about
     ``SAMPLE_HITS`` times; only the rows whose sample count reaches half of
-    that are returned, at most ``max_hot``, largest first. The sample only
+    that are returned, a few for each partition at most. The sample only
     steers the plan: a missed row is still multiplied exactly, just less evenly.
     """
     if total is None:
@@ -54,8 +57,6 @@ def hot_rows(m: DataFrame, partitions: int, total: int | None = None, share: flo
         .groupBy("i")
         .agg(F.count(F.lit(1)).alias("hits"))
         .where(F.col("hits") >= 0.5 * fraction * limit_rows)
-        .orderBy(F.col("hits").desc(), "i")
-        .limit(max_hot)
         .collect()
     )
     return [int(r["i"]) for r in rows]
@@ -80,18 +81,17 @@ def fanout_by_index(m: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
-def hot_inner_indices(m: DataFrame, n: DataFrame, task_products: int = DEFAULT_TASK_PRODUCTS,
-                      max_hot: int = DEFAULT_MAX_HOT) -> list[tuple[int, int, int]]:
-    """Inner indices forming more than ``task_products`` pairs: ``[(k, m_entries, n_entries)]``."""
+def hot_inner_indices(m: DataFrame, n: DataFrame, task_products: int = DEFAULT_TASK_PRODUCTS) -> list[tuple[int, int, int]]:
+    """Inner indices forming more pairs than a task should: ``[(k, m_entries, n_entries)]``."""
+    spark = m.sparkSession
+    checkpoint_root(spark)
     mk = m.groupBy(F.col("j").alias("k")).agg(F.count(F.lit(1)).alias("mc"))
     nk = n.groupBy(F.col("i").alias("k")).agg(F.count(F.lit(1)).alias("nc"))
-    rows = (
-        mk.join(nk, "k")
-        .where(F.col("mc") * F.col("nc") > task_products)
-        .orderBy((F.col("mc") * F.col("nc")).desc(), "k")
-        .limit(max_hot)
-        .collect()
-    )
+    pairs = F.col("mc") * F.col("nc")
+    large = mk.join(nk, "k").where(pairs > task_products).checkpoint()
+    total = large.agg(F.sum(pairs.cast("double"))).first()[0] or 0.0
+    share = total / (HOT_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = large.where(pairs > max(task_products, share)).collect()
     return [(int(r["k"]), int(r["mc"]), int(r["nc"])) for r in rows]
 
 
@@ -117,16 +117,17 @@ def salt_sides(m: DataFrame, n: DataFrame, hot: list[tuple[int, int, int]],
     spark = m.sparkSession
     factors = [(k, *split_factors(mc, nc, task_products)) for k, mc, nc in hot]
     table = spark.createDataFrame(factors, "k bigint, a int, b int")
-    # hot list is bounded by max_hot rows, so broadcasting it is safe
+    # a few rows for each partition at most
     table = F.broadcast(table)
     ml = m.join(table, m["j"] == table["k"], "left").select(
         m["j"].alias("k"), m["i"], m["v"].alias("mv"),
         F.coalesce(table["a"], F.lit(1)).alias("a"), F.coalesce(table["b"], F.lit(1)).alias("b"),
     )
-    # left entry: one bucket in [0, a) by its content, copied to every b-bucket
+    # left entry: one bucket in [0, a), copied to every b-bucket; the partition id spreads
+    # equal entries, and stays the same when a task is run again
     ml = ml.select(
         "k", "i", "mv", "b",
-        F.pmod(F.xxhash64("i", "mv"), F.col("a")).alias("bucket"),
+        F.pmod(F.xxhash64("i", "mv", F.spark_partition_id()), F.col("a")).alias("bucket"),
         F.explode(F.sequence(F.lit(0), F.col("b") - 1)).alias("copy"),
     ).select("k", "i", "mv", (F.col("bucket") * F.col("b") + F.col("copy")).alias("salt"))
     nr = n.join(table, n["i"] == table["k"], "left").select(
@@ -136,7 +137,7 @@ def salt_sides(m: DataFrame, n: DataFrame, hot: list[tuple[int, int, int]],
     # right entry: one bucket in [0, b) by its content, copied to every a-bucket
     nr = nr.select(
         "k", "j", "nv", "b",
-        F.pmod(F.xxhash64("j", "nv"), F.col("b")).alias("bucket"),
+        F.pmod(F.xxhash64("j", "nv", F.spark_partition_id()), F.col("b")).alias("bucket"),
         F.explode(F.sequence(F.lit(0), F.col("a") - 1)).alias("copy"),
     ).select("k", "j", "nv", (F.col("copy") * F.col("b") + F.col("bucket")).alias("salt"))
     return ml, nr

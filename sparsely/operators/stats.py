@@ -45,8 +45,8 @@ def product_size(m: DataFrame, n: DataFrame) -> DataFrame:
     """
     fan = fanout_by_index(m, n)
     return fan.agg(
-        F.sum("m_entries").cast("bigint").alias("m_entries"),
-        F.sum("n_entries").cast("bigint").alias("n_entries"),
+        F.coalesce(F.sum("m_entries"), F.lit(0)).cast("bigint").alias("m_entries"),
+        F.coalesce(F.sum("n_entries"), F.lit(0)).cast("bigint").alias("n_entries"),
         F.count(F.when((F.col("m_entries") > 0) & (F.col("n_entries") > 0), F.lit(1))).cast("bigint")
         .alias("inner_indices"),
         F.coalesce(F.sum("products"), F.lit(0)).cast("bigint").alias("products"),
@@ -139,3 +139,22 @@ def row_totals(m: DataFrame, n: DataFrame, broadcast_entries: int = DEFAULT_BROA
         F.count(F.lit(1)).cast("bigint").alias("entries"),
         F.sum(F.col("v") * F.col("rowsum")).alias("total"),
     )
+
+
+def disagreeing_rows(m: DataFrame, n: DataFrame, stored: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Rows ``i, stored, expected`` of a stored product ``(i, j, v)`` that can't be that of ``M x N``.
+
+    A row's expected total comes from the row sums of N, as in ``row_totals``. A row is
+    listed if only one side has it, if just one total is finite, or if both are and differ
+    by more than ``tolerance`` times the sum of its products' absolute values. A correct
+    product gives no rows.
+    """
+    m, n = stored_entries(m), stored_entries(n)
+    sums = n.groupBy(F.col("i").alias("k")).agg(F.sum("v").alias("s"), F.sum(F.abs("v")).alias("size"))
+    demanded = m.join(sums, F.col("j") == F.col("k")).groupBy("i").agg(
+        F.sum(F.col("v") * F.col("s")).alias("expected"), F.sum(F.abs("v") * F.col("size")).alias("size"))
+    both = stored.groupBy("i").agg(F.sum("v").alias("stored")).join(demanded, "i", "full_outer")
+    finite = lambda c: ~F.isnan(c) & (F.abs(c) < float("inf"))
+    a, b = F.col("stored"), F.col("expected")
+    apart = finite(a) & finite(b) & (F.abs(a - b) > tolerance * F.col("size"))
+    return both.where(a.isNull() | b.isNull() | (finite(a) != finite(b)) | apart).select("i", "stored", "expected")

@@ -37,6 +37,8 @@ def multiply_files(
     out_sep: str = "\t",
 ) -> None:
     """Multiply two coordinate files (or folders) and write the ordered result."""
+    if products_path is not None and products_path.rstrip("/") == result_path.rstrip("/"):
+        raise ValueError(f"result and products need different folders: {result_path}")
     refuse_existing(spark, result_path, products_path)
     m_lines = check_files(spark, left_path, sep)
     n_lines = check_files(spark, right_path, sep)

@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsely.operators.product import DEFAULT_BROADCAST_ENTRIES, fits_broadcast, matmul
+from sparsely.operators.product import DEFAULT_BROADCAST_ENTRIES, matmul
 from sparsely.plans.catalog import line_table
 from sparsely.schema import ENTRY_SCHEMA
 from sparsely.sources.entries import check_lines, parse_entry_lines, with_parsed
@@ -64,7 +64,9 @@ def load_with_quarantine(lines: DataFrame, target: str, sep: str = ",") -> tuple
     spark = lines.sparkSession
     refuse_existing(spark, target)
     classify(lines, sep).write.mode("errorifexists").partitionBy("status").parquet(target)
-    stored = spark.read.parquet(target)
+    # schema given: an empty table writes no data files
+    stored = spark.read.schema(
+        "path string, line_no bigint, line string, i bigint, j bigint, v double, status string").parquet(target)
     entries = stored.where(F.col("status") == "valid").select("path", "line_no", "i", "j", "v")
     quarantine = stored.where(F.col("status") == "quarantined").select("path", "line_no", "line")
     return entries, quarantine
@@ -170,15 +172,16 @@ class ProductTable:
         )
 
     def merge_classified(self, day, entries: DataFrame, invalid: DataFrame, right: DataFrame,
-                         entry_count: int | None = None) -> bool:
+                         entry_count: int | None = None, right_count: int | None = None,
+                         broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES) -> bool:
         """Upsert one day's valid ``entries`` times ``right`` and keep its ``invalid`` lines.
 
-        ``right`` must fit the broadcast bound (checked once by the caller).
+        The counts of both operands' entries, where known, spare counting them.
         """
         if day in self.merged_days():
             return False
         invalid.write.mode("overwrite").parquet(f"{self.root}/quarantine/day={day}")
-        delta = matmul(entries, right, strategy="rows", m_entries=entry_count)
+        delta = matmul(entries, right, broadcast_entries=broadcast_entries, m_entries=entry_count, n_entries=right_count)
         merged = (
             self.cells().withColumnRenamed("v", "old")
             .join(delta.withColumnRenamed("v", "new"), ["i", "j"], "full_outer")
@@ -207,8 +210,7 @@ def merge_by_landing_day(lines: DataFrame, right: DataFrame, root: str, sep: str
     then reads only its own partition. N's entry count is checked once.
     """
     spark = lines.sparkSession
-    if not fits_broadcast(right, broadcast_entries):
-        raise ValueError("the right operand of a daily merge must fit the broadcast bound")
+    right_count = right.count()
     store = ProductTable(spark, root)
     done = store.merged_days()
     dated = lines.withColumn("landing_day", landing_day(F.col("landed_at")))
@@ -239,6 +241,8 @@ def merge_by_landing_day(lines: DataFrame, right: DataFrame, root: str, sep: str
             on_day.where(F.col("status") == "quarantined").select("path", "line_no", "line"),
             right,
             entry_count=counts.get((day, "valid"), 0),
+            right_count=right_count,
+            broadcast_entries=broadcast_entries,
         )
     return store
 

@@ -74,7 +74,7 @@ def multiply_entry_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_product_cells(spark: SparkSession, tables_dir: str, count: int = 1000) -> DataFrame:
     """The first ``count`` cells of ``left_entries x right_entries`` in row-major order."""
-    return order.first_cells(multiply_entry_tables(spark, tables_dir), count)
+    return order.first_product_cells(*entry_operands(spark, tables_dir), count)
 
 
 def write_left_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsely.functions.grammar import entry_fields, entry_pattern, entry_values, strip_cr
-from sparsely.sources.lines import raw_lines, read_lines
+from sparsely.sources.lines import literal_path, raw_lines, read_lines
 
 
 class InvalidEntryLine(ValueError):
@@ -106,7 +106,7 @@ def check_files(spark: SparkSession, path: str | list[str], sep: str = ",") -> i
     if first is None:
         return total
     # exact line number: number the lines of that one file and find the first bad one
-    numbered = with_parsed(read_lines(spark, first["path"]), sep)
+    numbered = with_parsed(read_lines(spark, literal_path(first["path"])), sep)
     bad = numbered.where(~F.col("e.valid")).orderBy("line_no").select("path", "line_no", "line").first()
     if bad is None:
         raise InvalidEntryLine(first["path"], -1, first["line"], n)

@@ -4,7 +4,8 @@
 file's path and the 1-based line number. Text is split on ``\\n`` only, so a
 CRLF line keeps its carriage return for the grammar to drop.
 
-Line numbers come without a shuffle of the text. Spark reads each file in
+The text is scanned once, into a staged table, so that every line is counted
+and numbered from one and the same cut of the files. Spark reads each file in
 splits; within a task the lines of a split arrive in order, so a
 monotonically increasing id numbers them. A small table of per-split line
 counts (one row per split, not per line) then turns the position within a
@@ -14,16 +15,28 @@ size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparsely.storage import checkpoint_root
+from sparsely.storage import checkpoint_root, fresh_dir
 
 # Largest per-split table that is broadcast; one row per file split (at most
 # one per 128 MB of text by default), so this covers petabytes of input.
 MAX_BROADCAST_SPLITS = 4_000_000
 
 
+def file_path() -> Column:
+    """The path of the file a row was read from, as its file system names it (not URL-escaped)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def literal_path(path: str) -> str:
+    """``path`` for a reader that takes patterns, so that it names just that file."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines of all files under ``path`` with their file, split start and read order.
 
@@ -38,7 +51,7 @@ def raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
     return text.select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
+        file_path().alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("seq"),
     )
@@ -47,8 +60,8 @@ def raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def number_lines(raw: DataFrame) -> DataFrame:
     """Attach 1-based line numbers to the output of ``raw_lines``.
 
-    Two passes over the text: one counts lines per split, the other numbers
-    them. The split table is tiny and broadcast when within bounds, otherwise
+    ``raw`` is read twice, once to count lines per split and once to number
+    them, so it must be a stored table that gives the same rows each time. The split table is tiny and broadcast when within bounds, otherwise
     joined by shuffle on (path, split).
     """
     checkpoint_root(raw.sparkSession)
@@ -76,7 +89,9 @@ def read_lines(spark: SparkSession, path: str | list[str], relative_to: str | No
 
     With ``relative_to``, paths are reported relative to that folder.
     """
-    out = number_lines(raw_lines(spark, path))
+    raw, staged = raw_lines(spark, path), fresh_dir(spark, "lines")
+    raw.write.parquet(staged)
+    out = number_lines(spark.read.schema(raw.schema).parquet(staged))
     if relative_to is not None:
         out = out.withColumn("path", relative_path(F.col("path"), relative_to))
     return out

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparsely.operators.product import DEFAULT_BROADCAST_ENTRIES, fits_broadcast, matmul, sum_cells
+from sparsely.operators.product import DEFAULT_BROADCAST_ENTRIES, matmul, sum_cells
 from sparsely.plans.landing import classify
 from sparsely.schema import ENTRY_SCHEMA
-from sparsely.sources.lines import read_lines
+from sparsely.sources.lines import file_path, literal_path, read_lines
 from sparsely.storage import list_files, path_exists
 
 
@@ -53,8 +53,9 @@ class StreamStore:
         return f"{self.root}/base"
 
     def _batches(self) -> list[int]:
+        """Batches written in full; one still being written has no ``_SUCCESS`` yet."""
         return sorted(int(name.split("=", 1)[1]) for name in list_files(self.spark, self.deltas)
-                      if name.startswith("batch="))
+                      if name.startswith("batch=") and path_exists(self.spark, f"{self.deltas}/{name}/_SUCCESS"))
 
     def _base(self) -> int | None:
         versions = [int(name.split("=", 1)[1]) for name in list_files(self.spark, self.base_path)
@@ -110,11 +111,6 @@ class StreamStore:
         return stored.select("path", "line_no", "line")
 
 
-def _check_right(right: DataFrame | None, broadcast_entries: int) -> None:
-    if right is not None and not fits_broadcast(right, broadcast_entries):
-        raise ValueError("the right operand of a stream product must fit the broadcast bound")
-
-
 def start_landing_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -129,12 +125,12 @@ def start_landing_stream(
 ) -> StreamingQuery:
     """Start the stream over ``landing_dir``; returns the running query.
 
-    With ``right``, valid lines are multiplied by it (broadcast; its entry
-    count is checked once, up front). Paths are reported relative to
+    With ``right``, valid lines are multiplied by it; its entries are counted
+    once, up front, to choose the plan. Paths are reported relative to
     ``relative_to`` when given. ``available_now`` processes what has landed
     and stops; otherwise the stream keeps polling.
     """
-    _check_right(right, broadcast_entries)
+    n_entries = None if right is None else right.count()
     store = StreamStore(spark, store_root)
     files = (
         spark.readStream.option("lineSep", "\n")
@@ -142,7 +138,7 @@ def start_landing_stream(
         # late files carry old dates; never skip a file for its age
         .option("maxFileAge", "36500d")
         .text(landing_dir)
-        .select(F.col("_metadata.file_path").alias("path"))
+        .select(file_path().alias("path"))
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -150,13 +146,13 @@ def start_landing_stream(
         paths = [r["path"] for r in batch.select("path").distinct().collect()]
         if not paths:
             return
-        lines = read_lines(batch.sparkSession, paths, relative_to)
+        lines = read_lines(batch.sparkSession, [literal_path(p) for p in paths], relative_to)
         classified = classify(lines, sep)
         (classified.where(F.col("status") == "quarantined").select("path", "line_no", "line")
          .write.mode("overwrite").parquet(f"{store.quarantine_path}/batch={batch_id}"))
         if right is not None:
             entries = classified.where(F.col("status") == "valid").select("i", "j", "v")
-            delta = matmul(entries, right, strategy="rows")
+            delta = matmul(entries, right, broadcast_entries=broadcast_entries, n_entries=n_entries)
             delta.write.mode("overwrite").parquet(f"{store.deltas}/batch={batch_id}")
 
     writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -179,12 +175,12 @@ def start_entry_stream(
     Each batch's cell sums are one delta; the product is their per-cell sum,
     the same however the rows are split into batches.
     """
-    _check_right(right, broadcast_entries)
+    n_entries = None if right is None else right.count()
     store = StreamStore(spark, store_root)
     stream = spark.readStream.schema(ENTRY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(entries_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = matmul(batch, right, strategy="rows")
+        delta = matmul(batch, right, broadcast_entries=broadcast_entries, n_entries=n_entries)
         delta.write.mode("overwrite").parquet(f"{store.deltas}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)

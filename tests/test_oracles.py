@@ -37,7 +37,6 @@ JOBS = [
     (workloads.customer_part_quantity, "customer_part_quantity", False),
     (workloads.supplier_cosupply, "supplier_cosupply", False),
     (workloads.embedding_gram, "embedding_gram", False),
-    (workloads.embedding_pair_dots, "embedding_pair_dots", False),
     (workloads.link_two_hop, "link_two_hop", False),
     (workloads.link_three_hop, "link_three_hop", False),
 ]

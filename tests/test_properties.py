@@ -89,8 +89,7 @@ def test_split_factors_cover_pairs():
 def test_hot_rows_take_the_split_path(spark):
     a = random_matrix(spark, 11, 200, 30, 4000, hot_row=7)
     b = random_matrix(spark, 12, 30, 20, 300)
-    skew_rows = skew.hot_rows(a, partitions=8, total=None)
-    assert skew_rows == [] or 7 in skew_rows  # small data: the floor keeps rows cold
+    assert skew.hot_rows(a, partitions=8, total=None) == []  # small data: the floor keeps rows cold
     old = skew.MIN_HOT_ROW_ENTRIES
     skew.MIN_HOT_ROW_ENTRIES = 100
     try:

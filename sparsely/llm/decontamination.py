@@ -71,6 +71,21 @@ def _within(sorted_list: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nd
     return np.searchsorted(sorted_list, high, "right") > np.searchsorted(sorted_list, low, "left")
 
 
+def _nearly(places: list[np.ndarray], order: np.ndarray, n: int, slack: int, near_share: float) -> np.ndarray:
+    """Where a run of n terms begins of which at least a share stand close to their places.
+
+    If m terms may be missing, one of the m + 1 rarest is there. A beginning is given up
+    as soon as more than m terms are missing around it.
+    """
+    may_miss = n - int(np.ceil(near_share * n))
+    begin = np.unique(np.concatenate([places[o] - o for o in order if len(places[o])][: may_miss + 1 - sum(not len(x) for x in places)]))
+    missed = np.zeros(len(begin), int)
+    for o in order:
+        missed += ~_within(places[o], begin + o - slack, begin + o + slack)
+        begin, missed = begin[missed <= may_miss], missed[missed <= may_miss]
+    return begin
+
+
 def _look_up(phrases, slack: int, near_share: float):
     """Matches of all phrases in index rows. ``phrases`` is a broadcast variable."""
 
@@ -98,8 +113,7 @@ def _look_up(phrases, slack: int, near_share: float):
                                     break
                             found += [(p, items[k], n, False) for p in exact]
                         if close[k]:
-                            near = sum(_within(places[o], origin + o - slack, origin + o + slack).astype(int) for o in range(n) if len(places[o]))
-                            found += [(p, items[k], n, True) for p in origin[near >= near_share * n]]
+                            found += [(p, items[k], n, True) for p in _nearly(places, order, n, slack, near_share)]
                 if not found:
                     continue
                 at, item, n, near = (np.array(c) for c in zip(*found))

@@ -148,7 +148,10 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _full_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [signed(s) for s in word_sets(batch.column(2), words)]
+            sets = list(word_sets(batch.column(2), words))
+            # Where rows repeat a doc_id, only the text that the name stands for counts.
+            same = [len(s) > 0 and int(signed(set_name(s))[0]) == name for s, name in zip(sets, batch.column(0).to_pylist())]
+            batch, sets = batch.filter(pa.array(same, pa.bool_())), [signed(s) for s, kept in zip(sets, same) if kept]
             at = np.cumsum([0, *map(len, sets)])
             items = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))
             yield pa.record_batch([batch.column(0), batch.column(1), items], ["name", "grp", "items"])
@@ -179,9 +182,12 @@ def ngram_links(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[Dat
     chosen = staged(groups.join(chosen, groups.node == chosen.name).select("name", F.col("root").alias("grp"), "doc_id"), "chosen")
     full = docs.join(small(chosen), "doc_id").select("name", "grp", "text")
     full = map_batches(full, _full_sets(words), "name long, grp long, items array<long>")
-    full = staged(full.dropDuplicates(["name"]), "full_sets")
+    full = staged(full, "full_sets")
+    if full.count() > full.select("name").distinct().count():
+        full = staged(full.dropDuplicates(["name"]), "full_sets")
 
-    centre = full.join(typical, full.name == typical.typical).select("grp", F.col("name").alias("centre"), F.col("items").alias("c"))
+    typical = staged(typical, "typical")
+    centre = full.join(small(typical), full.name == typical.typical).select("grp", F.col("name").alias("centre"), F.col("items").alias("c"))
     unlike = F.concat(F.array_except("items", "c"), F.array_except("c", "items"))
     apart = full.join(centre, "grp").select("grp", "name", "centre", F.size("items").alias("n"), F.size("c").alias("n_centre"), unlike.alias("diff"))
     apart = apart.withColumn("d", F.size("diff"))
@@ -199,19 +205,20 @@ def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
     y's; rarest items first, a prefix of each then holds a common item.
     """
     open_groups = apart.groupBy("grp").agg(F.count(F.when(~F.col("linked"), 1)).alias("unlinked"), F.count("*").alias("members"))
-    rows = apart.join(open_groups.where("unlinked > 0 and members > 2").select("grp"), "grp")
-    items = rows.select("grp", "name", "n", "n_centre", "d", "linked", F.explode("diff").alias("item"))
-    common = items.groupBy("grp", "item").agg(F.count("*").alias("sets"))
+    open_groups = staged(open_groups.where("unlinked > 0 and members > 2").select("grp"), "open_groups")
+    rows = apart.join(small(open_groups), "grp")
+    # Items that only one set of a group has can't be met; their number alone counts.
+    items = rows.select("grp", "name", F.explode("diff").alias("item"))
+    items = items.withColumn("sets", F.count("*").over(Window.partitionBy("grp", "item"))).where("sets > 1")
     p, q = 100 - percent, 100 + percent
     # Most items in which a set of n can differ from one that it is linked to.
     reach = F.floor(F.lit(p) * F.col("n") * (100 + percent) / (F.lit(percent) * q))
     half = F.ceil((F.col("d") + F.lit(p) * (F.col("n_centre") - F.col("n")) / q) / 2 - 1e-9)
     floor_any = F.greatest(F.lit(1), F.col("d") - reach)
-    ranked = (
-        items.join(common, ["grp", "item"])
-        .withColumn("at", F.row_number().over(Window.partitionBy("name").orderBy("sets", "item")) - 1)
-        .where((F.col("sets") > 1) & (F.col("at") <= F.col("d") - floor_any))
-    )
+    own = Window.partitionBy("name")
+    ranked = items.join(apart.select("name", "n", "n_centre", "d", "linked"), "name")
+    alone = F.col("d") - F.count("*").over(own)
+    ranked = ranked.withColumn("at", alone + F.row_number().over(own.orderBy("sets", "item")) - 1).where(F.col("at") <= F.col("d") - floor_any)
     ranked = staged(ranked.withColumn("indexed", F.col("at") <= F.col("d") - F.greatest(floor_any, half)), "prefixes")
     x = ranked.where("not linked").select("grp", "item", *(F.col(c).alias(f"{c}_x") for c in ("name", "n", "d", "at")))
     y = ranked.where("indexed").select("grp", "item", *(F.col(c).alias(f"{c}_y") for c in ("name", "n", "d", "at")))

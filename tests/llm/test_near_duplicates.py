@@ -60,6 +60,13 @@ def test_one_of_each_group_stays(spark):
     assert one_of_each_group(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_a_doc_id_with_two_texts(spark):
+    a, b = " ".join(f"a{k}" for k in range(40)), " ".join(f"b{k}" for k in range(40))
+    rows = [(1, a), (1, b), (2, a + " more"), (3, b + " more"), (3, b + " more"), (4, b + " and more")]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 1), (3, 1), (3, 1), (4, 1)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(k + 1, k) for k in range(40)] + [(100, 101), (7, 7), (None, 3)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -15,6 +15,8 @@ from sparsely.storage import fresh_dir
 #: Rows up to which a slim table (a few numbers or short strings a row) is broadcast.
 BROADCAST_ROWS = 1_000_000
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -24,11 +26,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Later steps then read stored rows: nothing is computed twice, and a lost
-    executor costs a reread, never another outcome.
+    executor costs a reread, never another outcome. The shuffle files of the write are
+    dropped as soon as it is done, so disks hold those of one step at a time.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, name)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

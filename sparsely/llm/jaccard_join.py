@@ -175,12 +175,14 @@ def ngram_links(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[Dat
     met = staged(met.groupBy("a", "b").agg(F.count("*").alias("lists")), "met")
 
     groups = components(met.select("a", "b"))
-    shared = met.groupBy(F.col("a").alias("node")).agg(F.sum("lists").alias("lists"))
-    typical = groups.join(shared, "node", "left").groupBy("root").agg(F.max_by("node", F.struct(F.coalesce("lists", F.lit(0)), "node")).alias("typical"))
     # One document stands for all with the same set.
-    chosen = sets.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    chosen = staged(groups.join(chosen, groups.node == chosen.name).select("name", F.col("root").alias("grp"), "doc_id"), "chosen")
-    full = docs.join(small(chosen), "doc_id").select("name", "grp", "text")
+    chosen = sets.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+    chosen = staged(groups.join(chosen, groups.node == chosen.name).select("name", F.col("root").alias("grp"), "doc_id", "size"), "chosen")
+    # Typical is the set with the most sets like it, for which it needs many lists next to its size.
+    shared = met.where("a <> b").groupBy(F.col("b").alias("name")).agg(F.sum("lists").alias("lists"))
+    likes = F.coalesce(F.col("lists") / F.col("size"), F.lit(0.0))
+    typical = chosen.join(shared, "name", "left").groupBy("grp").agg(F.max_by("name", F.struct(likes, "name")).alias("typical")).select("typical")
+    full = docs.join(small(chosen.drop("size")), "doc_id").select("name", "grp", "text")
     full = map_batches(full, _full_sets(words), "name long, grp long, items array<long>")
     full = staged(full, "full_sets")
     if full.count() > full.select("name").distinct().count():
@@ -188,24 +190,44 @@ def ngram_links(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[Dat
 
     typical = staged(typical, "typical")
     centre = full.join(small(typical), full.name == typical.typical).select("grp", F.col("name").alias("centre"), F.col("items").alias("c"))
-    unlike = F.concat(F.array_except("items", "c"), F.array_except("c", "items"))
-    apart = full.join(centre, "grp").select("grp", "name", "centre", F.size("items").alias("n"), F.size("c").alias("n_centre"), unlike.alias("diff"))
-    apart = apart.withColumn("d", F.size("diff"))
-    near = (100 - percent) * (F.col("n") + F.col("n_centre")) >= (100 + percent) * F.col("d")
-    apart = staged(apart.withColumn("linked", near), "differences")
+    sized = full.join(centre, "grp").withColumn("n", F.size("items")).withColumn("n_centre", F.size("c"))
+    sized = sized.withColumn("d", F.col("n") + F.col("n_centre") - 2 * F.size(F.array_intersect("items", "c")))
+    apart = staged(_references(sized, percent), "differences")
     direct = apart.where("linked and name <> centre").select(F.col("name").alias("a"), F.col("centre").alias("b"))
     return sets, direct.union(_links_by_difference(apart, percent))
 
 
+def _references(sized: DataFrame, percent: int) -> DataFrame:
+    """Each set's difference from what it is compared through.
+
+    A set that is too far from the typical one to be linked to any set near it is far. Far
+    sets, and all others not linked to the typical set, meet in a group of their own
+    (``free``), whose reference is the empty set: no difference outgrows the sets.
+    """
+    p, q = 100 - percent, 100 + percent
+    sizes = F.col("n") + F.col("n_centre")
+    sized = sized.withColumn("linked", p * sizes >= q * F.col("d"))
+    sized = sized.withColumn("far", q * F.col("d") > p * (sizes + 2 * F.floor(100 * F.col("n_centre") / percent)))
+    unlike = F.concat(F.array_except("items", "c"), F.array_except("c", "items"))
+    no = F.lit(False)
+    near = F.struct("grp", no.alias("free"), no.alias("far"), "linked", "n_centre", "d", unlike.alias("diff"))
+    free = F.struct(F.xxhash64("grp", F.lit("free")).alias("grp"), F.lit(True).alias("free"), "far", no.alias("linked"), F.lit(0).alias("n_centre"), F.col("n").alias("d"), F.col("items").alias("diff"))
+    columns = ["name", "centre", "n"]
+    rows = sized.where("not far").select(*columns, near.alias("r")).union(sized.where("not linked").select(*columns, free.alias("r")))
+    return rows.select(*columns, "r.*")
+
+
 def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
     """Links of the sets that aren't linked to their group's typical set.
 
-    Sets x and y differ in what their differences from the typical set don't share.
+    Sets x and y differ in what their differences from one reference don't share.
     For a link with an unlinked x, the two differences overlap in more than half of
     y's; rarest items first, a prefix of each then holds a common item.
     """
-    open_groups = apart.groupBy("grp").agg(F.count(F.when(~F.col("linked"), 1)).alias("unlinked"), F.count("*").alias("members"))
-    open_groups = staged(open_groups.where("unlinked > 0 and members > 2").select("grp"), "open_groups")
+    count = lambda condition: F.count(F.when(F.expr(condition), 1))
+    open_groups = apart.groupBy("grp", "free").agg(count("not linked").alias("unlinked"), count("far").alias("n_far"), F.count("*").alias("members"))
+    open_groups = open_groups.where("if(free, n_far > 0 and members > 1, unlinked > 0 and members > 2)")
+    open_groups = staged(open_groups.select("grp"), "open_groups")
     rows = apart.join(small(open_groups), "grp")
     # Items that only one set of a group has can't be met; their number alone counts.
     items = rows.select("grp", "name", F.explode("diff").alias("item"))
@@ -215,17 +237,17 @@ def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
     reach = F.floor(F.lit(p) * F.col("n") * (100 + percent) / (F.lit(percent) * q))
     half = F.ceil((F.col("d") + F.lit(p) * (F.col("n_centre") - F.col("n")) / q) / 2 - 1e-9)
     floor_any = F.greatest(F.lit(1), F.col("d") - reach)
-    own = Window.partitionBy("name")
-    ranked = items.join(apart.select("name", "n", "n_centre", "d", "linked"), "name")
+    own = Window.partitionBy("grp", "name")
+    ranked = items.join(apart.select("grp", "name", "n", "n_centre", "d", "linked"), ["grp", "name"])
     alone = F.col("d") - F.count("*").over(own)
     ranked = ranked.withColumn("at", alone + F.row_number().over(own.orderBy("sets", "item")) - 1).where(F.col("at") <= F.col("d") - floor_any)
     ranked = staged(ranked.withColumn("indexed", F.col("at") <= F.col("d") - F.greatest(floor_any, half)), "prefixes")
     x = ranked.where("not linked").select("grp", "item", *(F.col(c).alias(f"{c}_x") for c in ("name", "n", "d", "at")))
     y = ranked.where("indexed").select("grp", "item", *(F.col(c).alias(f"{c}_y") for c in ("name", "n", "d", "at")))
     fits = F.expr(f"name_x <> name_y and {q} * (d_x + d_y - 2 * least(d_x - at_x, d_y - at_y)) <= {p} * (n_x + n_y)")
-    pairs = x.join(y, ["grp", "item"]).where(fits).select(F.greatest("name_x", "name_y").alias("a"), F.least("name_x", "name_y").alias("b")).distinct()
-    side = lambda c: apart.select(F.col("name").alias(c), F.col("n").alias(f"n_{c}"), F.col("diff").alias(f"diff_{c}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    pairs = x.join(y, ["grp", "item"]).where(fits).select("grp", F.greatest("name_x", "name_y").alias("a"), F.least("name_x", "name_y").alias("b")).distinct()
+    side = lambda c: apart.select("grp", F.col("name").alias(c), F.col("n").alias(f"n_{c}"), F.col("diff").alias(f"diff_{c}"))
+    both = pairs.join(side("a"), ["grp", "a"]).join(side("b"), ["grp", "b"])
     differ = F.size("diff_a") + F.size("diff_b") - 2 * F.size(F.array_intersect("diff_a", "diff_b"))
     return both.where(p * (F.col("n_a") + F.col("n_b")) >= q * differ).select("a", "b")
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 
-from sparsely.operators.iteration import power_iteration
+import pytest
+
+from sparsely.operators.iteration import ScoresNotSettled, power_iteration, settled_scores
 from sparsely.operators.stats import estimate_result_cells
 
 
@@ -54,3 +56,20 @@ def test_power_iteration_with_no_links_out(spark):
     df = spark.createDataFrame([(1, 2, 1.0)], "i bigint, j bigint, v double")
     got = {r.node: r.score for r in power_iteration(df, 3).collect()}
     assert got == {1: 0.0, 2: 0.0}
+
+
+def test_settled_scores_stop_at_the_first_small_change(spark):
+    rng = random.Random(6)
+    links = [(rng.randrange(40), rng.randrange(40), rng.randrange(1, 8) / 4) for _ in range(400)]
+    states = [brute_power(links, n) for n in range(30)]
+    change = [math.dist(list(a.values()), list(b.values())) for a, b in zip(states, states[1:])]
+    expected = next(n for n, c in enumerate(change, 1) if c < 1e-3)
+    rows = settled_scores(spark.createDataFrame(links, "i bigint, j bigint, v double"), 1e-3).collect()
+    assert {r.steps for r in rows} == {expected}
+    assert {r.node: r.score for r in rows} == pytest.approx(states[expected], rel=1e-6, abs=1e-9)
+
+
+def test_scores_that_never_settle_are_refused(spark):
+    swapping = spark.createDataFrame([(1, 2, 1.0), (2, 1, 4.0)], "i bigint, j bigint, v double")
+    with pytest.raises(ScoresNotSettled):
+        settled_scores(swapping, most_steps=5)

@@ -35,6 +35,7 @@ JOBS = [
     (landing.inbox_daily_merge, "inbox_right_product", False),
     (workloads.part_supplier_cooccurrence, "part_supplier_cooccurrence", False),
     (workloads.customer_part_quantity, "customer_part_quantity", False),
+    (workloads.customer_part_recommendations, "customer_part_recommendations", True),
     (workloads.supplier_cosupply, "supplier_cosupply", False),
     (workloads.embedding_gram, "embedding_gram", False),
     (workloads.link_two_hop, "link_two_hop", False),

@@ -5,7 +5,9 @@ give each document the logarithm of its likelihood ratio. Adding Gumbel noise an
 keeping the k highest sums draws k documents without replacement, with odds in
 proportion to the ratio.
 
-Both models count every text. What tasks send on is one row for each n-gram cell.
+Every distinct n-gram has counts of its own, however many there are. The counts are a
+Spark table without the n-grams that occur once, whose only text tells their counts.
+Tasks get the most frequent n-grams' ratios; rarer ones are joined.
 """
 
 from __future__ import annotations
@@ -18,57 +20,115 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsely.llm.tables import fraction, map_batches, small, staged
-from sparsely.llm.tokens import WORDS_AND_SIGNS, U, mix, shingles, tokens
+from sparsely.llm.tokens import WORDS_AND_SIGNS, mix, shingles, signed, tokens
 
-CELL_BITS = 18
+#: N-grams of which each task gets the ratios.
+SENT = 1 << 22
+#: Occurrences counted at a time.
+COUNTED = 1 << 21
 
 
-def _cells(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, cells, row of each cell within the run): single tokens, then pairs."""
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(n-grams, row of each) for runs of rows: single tokens, then pairs."""
     for first, hashes, at in tokens(texts, WORDS_AND_SIGNS):
-        row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-        pairs = mix(shingles(hashes, 2))[row[1:] == row[:-1]] if len(hashes) > 1 else hashes[:0]
-        cells = np.concatenate([hashes, pairs]) >> U(64 - CELL_BITS)
-        yield first, cells.astype(np.int64), np.concatenate([row, row[1:][row[1:] == row[:-1]]])
+        row = first + np.repeat(np.arange(len(at) - 1), np.diff(at))
+        together = row[1:] == row[:-1]
+        pairs = mix(shingles(hashes, 2))[together] if len(hashes) > 1 else hashes[:0]
+        yield signed(np.concatenate([hashes, pairs])), np.concatenate([row, row[1:][together]])
+
+
+def _counts(grams: list[np.ndarray], wanted: list[np.ndarray]) -> pa.RecordBatch:
+    """Counts of each n-gram, and those of all together with a null."""
+    every, of_target = np.concatenate(grams), np.concatenate(wanted)
+    known, raw = np.unique(every, return_counts=True)
+    own, times = np.unique(every[of_target], return_counts=True)
+    target = np.zeros(len(known), np.int64)
+    target[np.searchsorted(known, own)] = times
+    columns = [pa.array(np.append(known, 0), mask=np.arange(len(known) + 1) == len(known))]
+    columns += [pa.array(np.append(n, n.sum())) for n in (raw, target)]
+    return pa.record_batch(columns, ["gram", "raw", "target"])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros(1 << CELL_BITS, np.int64), np.zeros(1 << CELL_BITS, np.int64)
+    grams, wanted = [], []
     for batch in batches:
-        wanted = batch.column(1).to_numpy(zero_copy_only=False)
-        for first, cells, row in _cells(batch.column(0)):
-            raw += np.bincount(cells, minlength=len(raw))
-            target += np.bincount(cells[wanted[first + row]], minlength=len(raw))
-    used = np.flatnonzero(raw)
-    yield pa.record_batch([pa.array(used), pa.array(raw[used]), pa.array(target[used])], ["cell", "raw", "target"])
-
+        of_target = batch.column(1).to_numpy(zero_copy_only=False)
+        for some, row in _grams(batch.column(0)):
+            grams.append(some)
+            wanted.append(of_target[row])
+            if sum(map(len, grams)) >= COUNTED:
+                yield _counts(grams, wanted)
+                grams, wanted = [], []
+    if grams:
+        yield _counts(grams, wanted)
+
+
+def _score(sent, once: np.ndarray | None):
+    """A row with the sum of each text, and one for each n-gram that is left to join.
+
+    ``once`` has the ratios of an n-gram that occurs once, in another and in a target
+    text; where it is given, all n-grams that were not sent are such.
+    """
 
-def _score(ratios):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ratios = sent.value
+        names = ["key", "doc_id", "gram", "target", "known"]
         for batch in batches:
+            key, wanted = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 3))
             total = np.zeros(batch.num_rows)
-            for first, cells, row in _cells(batch.column(1)):
-                sums = np.bincount(row, ratios.value[cells])
-                total[first : first + len(sums)] = sums
-            yield pa.record_batch([batch.column(0), pa.array(total)], ["doc_id", "log_ratio"])
+            for grams, row in _grams(batch.column(2)):
+                place = np.searchsorted(known[:-1], grams)
+                found = known[place] == grams
+                values = np.where(found, ratios[place], 0.0 if once is None else once[wanted[row].astype(int)])
+                total += np.bincount(row, values, minlength=len(total))
+                if once is None:
+                    row, rest = row[~found], grams[~found]
+                    nothing = [pa.nulls(len(rest), t) for t in (pa.int64(), pa.float64())]
+                    yield pa.record_batch([pa.array(key[row]), nothing[0], pa.array(rest), pa.array(wanted[row].astype(np.int64)), nothing[1]], names)
+            yield pa.record_batch([batch.column(0), batch.column(1), batch.column(0), pa.nulls(len(total), pa.int64()), pa.array(total)], names)
 
     return run
 
 
-def log_ratios(docs: DataFrame, prior: float = 3.0) -> DataFrame:
+def log_ratios(docs: DataFrame, prior: float = 3.0, sent: int = SENT) -> DataFrame:
     """``doc_id, log_ratio`` for each row of ``docs(doc_id, text, wanted)``.
 
     The target model is that of the rows with ``wanted``. ``prior`` is a number of
-    occurrences, spread like all texts, that is added to each cell of both models: rare
-    n-grams then say little. A text without tokens has the ratio 0.
+    occurrences, spread like all texts, that is added to each n-gram of both models: rare
+    ones then say little. A text without tokens has the ratio 0. Beyond ``sent`` n-grams
+    that occur more than once, the rarest are joined; results are the same.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    counts = map_batches(docs.select("text", "wanted"), _count, "cell long, raw long, target long")
-    counts = counts.groupBy("cell").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    ratios = np.zeros(1 << CELL_BITS)
-    expected = counts.raw * (counts.target.sum() / max(1, counts.raw.sum()))
-    ratios[counts.cell] = np.log((counts.target + prior) / (expected + prior))
-    return map_batches(docs.select("doc_id", "text"), _score(docs.sparkSession.sparkContext.broadcast(ratios)), "doc_id long, log_ratio double")
+    counts = map_batches(docs.select("text", "wanted"), _count, "gram long, raw long, target long")
+    counts = staged(counts.groupBy("gram").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).where("raw > 1 or gram is null"), "ngrams")
+    total = counts.where("gram is null").first()
+    share = total.target / total.raw if total and total.raw else 0.0
+    counts = counts.where("gram is not null").withColumn("size", F.length(F.bin("raw")))
+
+    sizes = sorted(counts.groupBy("size").count().collect(), reverse=True)
+    least, n = 65, 0
+    for size, more in sizes:
+        if n + more > sent:
+            break
+        least, n = size, n + more
+    often = counts.where(F.col("size") >= least).select("gram", "raw", "target").toArrow().sort_by("gram")
+    gram, raw, target = (c.to_numpy() for c in often.columns)
+    ratios = np.log((target + prior) / (raw * share + prior))
+    shared = docs.sparkSession.sparkContext.broadcast((np.append(gram, 0), np.append(ratios, 0.0)))
+    complete = n == sum(more for _, more in sizes)
+    once = np.log((np.arange(2) + prior) / (share + prior)) if complete else None
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text", "wanted")
+    rows = map_batches(keyed, _score(shared, once), "key long, doc_id long, gram long, target long, known double")
+    if complete:
+        return rows.select("doc_id", F.col("known").alias("log_ratio"))
+
+    rest = counts.where(F.col("size") < least).select("gram", "raw", F.col("target").alias("of_all"))
+    ratio = F.log((F.coalesce("of_all", "target") + F.lit(prior)) / (F.coalesce("raw", F.lit(1)) * F.lit(share) + F.lit(prior)))
+    # Whole numbers add up to the same sum in any order, so reruns give the same ratios.
+    part = F.round(F.coalesce("known", ratio) * 1e9).cast("long")
+    sums = rows.join(small(rest), "gram", "left").groupBy("key").agg(F.max("doc_id").alias("doc_id"), F.count("known").alias("n"), F.sum(part).alias("sum"))
+    # Rows that repeat doc_id and text have one key, and their parts were added up.
+    return sums.select("doc_id", (F.col("sum") / F.col("n") / 1e9).alias("log_ratio"), F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy")).drop("copy")
 
 
 def highest(rows: DataFrame, score: str, k: int) -> DataFrame:

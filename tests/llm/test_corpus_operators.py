@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -143,6 +145,24 @@ def test_resampling_prefers_wanted_texts(spark):
     assert quality.resampled(docs.where("doc_id < 0"), 0.5).collect() == []
 
 
+@pytest.mark.parametrize("sent", [1 << 22, 500])
+def test_each_ngram_has_its_own_ratio(spark, sent):
+    texts = [(k, " ".join(f"w{(k * 7919 + j * j * 31) % 60013}" for j in range(400)), k % 3 == 0) for k in range(400)]
+    rows = texts + texts[:2] + [(None, "w1 w2", None), (900, None, True)]
+    grams = lambda text: (w := (text or "").split()) + [*zip(w, w[1:])]
+    raw, target = Counter(), Counter()
+    for _, text, wanted in rows:
+        raw.update(grams(text))
+        target.update(grams(text) if wanted else [])
+    share = target.total() / raw.total()
+    ratio = lambda text: sum(math.log((target[g] + 3) / (raw[g] * share + 3)) for g in grams(text))
+    got = quality.log_ratios(spark.createDataFrame(rows, "doc_id long, text string, wanted boolean"), sent=sent).collect()
+    order = lambda pairs: sorted(pairs, key=lambda p: (p[0] is None, p[0]))
+    want = order((k, ratio(text)) for k, text, _ in rows)
+    assert [k for k, _ in order(got)] == [k for k, _ in want]
+    assert [r for _, r in order(got)] == pytest.approx([r for _, r in want], abs=1e-5)
+
+
 def test_quotes_link_messages(spark):
     rows = [
         (1, 1, "Shall we meet on Monday?\nBring the plans."),

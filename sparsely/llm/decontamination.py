@@ -5,7 +5,7 @@ every term of the benchmark, the positions at which the stretch has it. A phrase
 looked up by shifting its terms' position lists by their offsets in the phrase and
 intersecting them, the rarest term's list first, so most phrases end after one
 short list. Phrases with most of their terms close to their places are told as near
-matches.
+matches. Many phrases are looked up at a time.
 
 Nothing is shuffled but the matches.
 """
@@ -24,6 +24,8 @@ from sparsely.llm.tokens import ALPHANUMERIC, U, tokens
 
 #: Characters of benchmark text looked up in one pass; larger benchmarks take several.
 PASS_CHARS = 64_000_000
+#: Phrases, and beginnings of phrases, looked at together.
+TOGETHER = 1 << 16
 
 INDEX = "keys array<long>, ids array<long>, starts array<int>, terms array<int>, lists array<int>, positions array<int>"
 MATCHES = "key long, item int, at int, words int, near boolean"
@@ -35,16 +37,16 @@ class Phrases:
     def __init__(self, texts: list[str | None], window: int):
         found = [h[a:b] for _, h, at in tokens(pa.array(texts, pa.string()), ALPHANUMERIC) for a, b in zip(at[:-1], at[1:])]
         self.terms = np.unique(np.concatenate([np.zeros(0, U), *found]))
-        #: By number of words: the runs as rows of term numbers, each run's text, and whether it starts afresh.
-        self.runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        #: By number of words: the runs as rows of term numbers, and each run's text.
+        self.runs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         by_length: dict[int, list] = {}
         for item, words in enumerate(found):
             if len(words):
                 n = min(window, len(words))
                 runs = np.lib.stride_tricks.sliding_window_view(np.searchsorted(self.terms, words), n)
-                by_length.setdefault(n, []).append((runs, np.full(len(runs), item), np.arange(len(runs)) % n == 0))
+                by_length.setdefault(n, []).append((runs, np.full(len(runs), item)))
         for n, parts in by_length.items():
-            self.runs[n] = tuple(np.concatenate([p[k] for p in parts]) for k in range(3))
+            self.runs[n] = tuple(np.concatenate([p[k] for p in parts]) for k in range(2))
 
 
 def _index(terms: np.ndarray):
@@ -66,24 +68,65 @@ def _index(terms: np.ndarray):
     return run
 
 
-def _within(sorted_list: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Whether a sorted list has a value from low to high, for each pair."""
-    return np.searchsorted(sorted_list, high, "right") > np.searchsorted(sorted_list, low, "left")
-
-
-def _nearly(places: list[np.ndarray], order: np.ndarray, n: int, slack: int, near_share: float) -> np.ndarray:
-    """Where a run of n terms begins of which at least a share stand close to their places.
-
-    If m terms may be missing, one of the m + 1 rarest is there. A beginning is given up
-    as soon as more than m terms are missing around it.
-    """
-    may_miss = n - int(np.ceil(near_share * n))
-    begin = np.unique(np.concatenate([places[o] - o for o in order if len(places[o])][: may_miss + 1 - sum(not len(x) for x in places)]))
-    missed = np.zeros(len(begin), int)
-    for o in order:
-        missed += ~_within(places[o], begin + o - slack, begin + o + slack)
-        begin, missed = begin[missed <= may_miss], missed[missed <= may_miss]
-    return begin
+class Positions:
+    """Where a stretch of texts has each term; texts are ``gap`` words apart, so that no phrase spans two."""
+
+    def __init__(self, n_terms: int, gap: int, starts: np.ndarray, terms: np.ndarray, lists: np.ndarray, positions: np.ndarray):
+        self.gap = gap
+        self.starts = starts[:-1] + gap * np.arange(1, len(starts), dtype=np.int64)
+        self.ends = self.starts + np.diff(starts)
+        self.span = int(starts[-1]) + gap * (len(starts) + 1)
+        counts = np.diff(lists)
+        self.length, self.first = np.zeros(n_terms, np.int64), np.zeros(n_terms, np.int64)
+        self.length[terms], self.first[terms] = counts, lists[:-1]
+        #: Each term's positions lie in a range of their own; those of missing terms in an empty one.
+        self.base = np.full(n_terms, len(terms) * self.span)
+        self.base[terms] = np.arange(len(terms)) * self.span
+        text = np.searchsorted(starts, positions, "right") - 1
+        self.places = np.repeat(self.base[terms], counts) + positions + gap * (text + 1)
+
+    def _standing(self, runs, order, at, may_miss: int, slack: int) -> np.ndarray:
+        """Those of the beginnings ``at`` around which at most ``may_miss`` terms are missing."""
+        missed = np.zeros(len(at), int)
+        for rank in range(runs.shape[1]):
+            row, begin = np.divmod(at, self.span)
+            o = order[row, rank]
+            place = self.base[runs[row, o]] + begin + o
+            missed += np.searchsorted(self.places, place + slack, "right") == np.searchsorted(self.places, place - slack, "left")
+            at, missed = at[missed <= may_miss], missed[missed <= may_miss]
+        return at
+
+    def begins(self, runs: np.ndarray, may_miss: int = 0, slack: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(run, text, word) where runs begin of which all but ``may_miss`` terms are within ``slack`` words of their places.
+
+        One of the ``may_miss + 1`` rarest terms is there, up to ``slack`` words from its
+        place; the others are then within twice that of theirs. Of neighbouring beginnings
+        of a run the middle one is told.
+        """
+        counts = self.length[runs]
+        order = np.argsort(np.where(counts > 0, counts, 1 << 40), axis=1, kind="stable")
+        absent = (counts == 0).sum(axis=1)
+        found = [np.zeros(0, np.int64)]
+        for rank in range(may_miss + 1):
+            rows = np.flatnonzero(absent + rank <= may_miss)
+            o = order[rows, rank]
+            term = runs[rows, o]
+            n = self.length[term]
+            for part in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(np.cumsum(n) // TOGETHER)) + 1):
+                times = n[part]
+                nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                place = self.places[np.repeat(self.first[term[part]], times) + nth]
+                at = place + np.repeat(rows[part] * self.span - self.base[term[part]] - o[part], times)
+                found.append(self._standing(runs, order, at, may_miss, 2 * slack))
+        at = np.unique(np.concatenate(found))
+        if slack:
+            at = np.unique(at[:, None] + np.arange(-slack, slack + 1))
+            at = self._standing(runs, order, at, may_miss, slack)
+            edge = np.flatnonzero(np.diff(at) > 1)
+            at = (at[np.append(0, edge + 1)] + at[np.append(edge, len(at) - 1)]) // 2 if len(at) else at
+        row, begin = np.divmod(at, self.span)
+        text = np.searchsorted(self.ends, begin - slack, "right")
+        return row, text, np.maximum(begin - self.starts[text], 0)
 
 
 def _look_up(phrases, slack: int, near_share: float):
@@ -91,39 +134,20 @@ def _look_up(phrases, slack: int, near_share: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = phrases.value
+        gap = max(known.runs, default=0) + 4 * slack + 1
         for batch in batches:
             for r in range(batch.num_rows):
-                keys, _, starts, terms, lists, positions = (c[r].values.to_numpy(zero_copy_only=False) for c in batch.columns)
-                length, first = np.zeros(len(known.terms), np.int64), np.zeros(len(known.terms), np.int64)
-                length[terms], first[terms] = np.diff(lists), lists[:-1]
-                found = []
-                for n, (runs, items, fresh) in known.runs.items():
-                    counts = length[runs]
-                    whole = (counts > 0).all(axis=1)
-                    close = fresh & ((counts > 0).sum(axis=1) >= max(2, np.ceil(near_share * n))) & (n > 3)
-                    for k in np.flatnonzero(whole | close):
-                        order = np.argsort(np.where(counts[k] > 0, counts[k], 1 << 40), kind="stable")
-                        places = [positions[first[t] : first[t] + length[t]] for t in runs[k]]
-                        origin = places[order[0]] - order[0]
-                        if whole[k]:
-                            exact = origin
-                            for o in order[1:]:
-                                exact = exact[_within(places[o], exact + o, exact + o)]
-                                if not len(exact):
-                                    break
-                            found += [(p, items[k], n, False) for p in exact]
-                        if close[k]:
-                            found += [(p, items[k], n, True) for p in _nearly(places, order, n, slack, near_share)]
-                if not found:
-                    continue
-                at, item, n, near = (np.array(c) for c in zip(*found))
-                at = np.where(near, np.maximum(at, 0), at)
-                doc = np.searchsorted(starts, at, "right") - 1
-                one = (doc < len(keys)) & ((at + n <= starts[np.minimum(doc + 1, len(keys))]) | near)
-                at, item, n, near, doc = (x[one] for x in (at, item, n, near, doc))
-                columns = (keys[doc], item, at - starts[doc], n, near)
-                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_())
-                yield pa.record_batch([pa.array(c).cast(t) for c, t in zip(columns, kinds)], ["key", "item", "at", "words", "near"])
+                keys, _, *lists = (c[r].values.to_numpy(zero_copy_only=False) for c in batch.columns)
+                stretch = Positions(len(known.terms), gap, *lists)
+                for n, (runs, items) in known.runs.items():
+                    may_miss = n - max(2, int(np.ceil(near_share * n)))
+                    for first in range(0, len(runs), TOGETHER):
+                        some = runs[first : first + TOGETHER]
+                        for near in (False, True) if n > 3 else (False,):
+                            row, text, at = stretch.begins(some, may_miss, slack) if near else stretch.begins(some)
+                            columns = (keys[text], items[first + row], at, np.full(len(at), n), np.full(len(at), near))
+                            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_())
+                            yield pa.record_batch([pa.array(c).cast(t) for c, t in zip(columns, kinds)], ["key", "item", "at", "words", "near"])
 
     return run
 
@@ -135,7 +159,7 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 13, slack: i
     item_id, at (word position, from 0), words and near: each place at which a run of
     ``window`` words of an item, or a whole shorter item, stands in a document. Where
     near is true, at least ``near_share`` of the run's words are within ``slack`` words of
-    their places; such runs are looked for one after the other without overlap.
+    their places.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII; A-Z count as a-z.
     Null and wordless texts match nothing.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 from itertools import product
@@ -88,6 +89,28 @@ def test_benchmark_passages_are_found_exactly(spark):
     assert decontamination.without_benchmark_text(docs, items.where("item_id = 0")).count() == 8
 
 
+def test_changed_passages_are_near_matches(spark):
+    item = words(5, 34).split()
+    end, middle = item[-13:], item[7:20]
+    end[4] = "other"
+    draw = random.Random(3)
+    texts = [end, middle[:6] + ["four", "words", "put", "in"] + middle[6:], item[:5], item[-12:] + ["x"] * 9, ["y"] * 9]
+    texts += [[draw.choice("abcdefghijklmnopq") for _ in range(40)] for _ in range(60)]
+    items = [item, *([draw.choice("abcdefghijklmnopq") for _ in range(n)] for n in (20, 16, 9, 5))]
+
+    def near(text, item):
+        n = min(13, len(item))
+        close = lambda word, at: word in text[max(0, at - 3) : max(0, at + 4)]
+        begins = range(-n - 3, len(text) + 3)
+        return any(sum(close(w, b + o) for o, w in enumerate(item[s : s + n])) >= 0.8 * n for s in range(len(item) - n + 1) for b in begins)
+
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id int, text string")
+    got = {r.doc_id: r.n_near_items for r in decontamination.contamination(docs.coalesce(1), table).collect()}
+    assert got == {k: sum(near(t, i) for i in items) for k, t in enumerate(texts)}
+    assert [got[k] for k in range(5)] == [1, 1, 0, 1, 0]
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     speech = {
         "en": "the house with a garden and the weather that they thought would be nice for walking",

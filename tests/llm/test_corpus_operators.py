@@ -221,3 +221,28 @@ def test_licences_come_from_notices_or_folders(spark):
         "c/w.py": (None, None),
         None: (None, None),
     }
+
+
+def test_wrapped_headers_and_whole_licence_files(spark):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    marked = lambda text, mark: "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n"))
+    full = dict(licences.known_notices())
+    files = [("a/x.py", marked(gpl, "#") + "\n\nprint()", "GPL-3.0"), ("a/y.py", marked(gpl.replace("version 3", "version 2"), "#"), "GPL-2.0")]
+    files += [("a/z.c", "/*\n" + marked(mpl, " *") + "\n */\nint x;", "MPL-2.0")]
+    files += [("a/b.py", marked(full["BSD-2-Clause"], "#") + "\nprint()", "BSD-2-Clause")]
+    whole = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MIT", "MPL-2.0"]
+    files += [(f"{k}/LICENSE", "Copyright (c) 2020 A. Person\n\n" + full[k], k) for k in whole]
+    own = "All rights in the software are held by its makers. No licence is given to use, copy or sell it to any person. " * 20
+    files += [("own/LICENSE", own, None), ("own/x.py", "print()", None)]
+    got = licences.file_licences(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
+    assert {r.path: r.licence for r in got} == {path: licence for path, _, licence in files}

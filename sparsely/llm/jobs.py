@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparsely.llm import decontamination, fingerprints, jaccard_join, languages, mixing, quality, sharding, urls
+from sparsely.llm import decontamination, fingerprints, jaccard_join, languages, lines, manifest, mixing, quality, sharding, urls, whitening
 from sparsely.llm.tables import read_table
 
 
@@ -76,3 +76,32 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents drawn for their likeness to those labelled good; as large a share as is labelled so."""
     docs, share = quality.with_labels(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return quality.resampled(docs, share)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof of every document against one digest of all, and what it says once line ends are lost.
+
+    Of every second document, by a hash of its id, a copy without line ends is held against the proof.
+    """
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    seen = F.when(damaged, manifest.row_digest(*fields, F.replace("text", F.lit("\n"), F.lit(""))))
+    leaf = manifest.row_digest(*fields, F.col("text"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", leaf.alias("leaf"), seen.alias("seen"))
+    rows = manifest.manifest(docs, "source", "doc_id", "leaf")
+    rows = rows.withColumn("folded_root", manifest.folded(F.coalesce("seen", "leaf"), F.col("path")))
+    proof = manifest.proof_digest(F.col("path")).alias("proof_sha256")
+    return rows.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of every embedding on the four components that vary most."""
+    rows = whitening.whitened(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines found in ten documents or more."""
+    rows = lines.without_shared_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return rows.select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))

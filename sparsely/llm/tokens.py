@@ -3,8 +3,8 @@
 Texts arrive as Arrow string arrays. Their bytes are classified by a table of
 256 entries; a token is a longest run of bytes of one class other than 0.
 A-Z count as a-z. Each token becomes a 64-bit hash. All of it is array
-arithmetic over about a megabyte of text at a time, so memory stays bounded
-by the longest single text.
+arithmetic over about a megabyte of text at a time; of a longer text only its
+bytes are held at once.
 """
 
 from __future__ import annotations
@@ -51,12 +51,15 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
-    if len(_powers.get(base, ())) < n:
+    """base**0 .. base**(n-1) modulo 2**64; those for a usual stretch of text are kept for the next call."""
+    known = _powers.get(base, ())
+    if len(known) < n:
         steps = np.full(max(n, CHUNK_BYTES + 1), base, U)
         steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base][:n]
+        known = np.cumprod(steps)
+        if n <= CHUNK_BYTES + 1:
+            _powers[base] = known
+    return known[:n]
 
 
 def byte_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -77,6 +80,21 @@ def byte_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each stretch of bytes; stretches are in order and don't overlap. A-Z count as a-z."""
+    hashes, first = np.zeros(len(starts), U), 0
+    while first < len(starts):
+        origin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, origin + CHUNK_BYTES, "right")))
+        a, b = starts[first:last] - origin, ends[first:last] - origin
+        n = int(b[-1])
+        sums = np.zeros(n + 1, U)
+        np.cumsum(_CODES[data[origin : origin + n]] * _power(_STEP, n), out=sums[1:])
+        hashes[first:last] = mix((sums[b] - sums[a]) * _power(_BACK, n + 1)[a])
+        first = last
+    return hashes
+
+
 def tokens(texts: pa.Array, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, token hashes, row offsets into them) for runs of rows."""
     for row, data, at in byte_chunks(texts):
@@ -91,10 +109,7 @@ def tokens(texts: pa.Array, classes: np.ndarray) -> Iterator[tuple[int, np.ndarr
         edges = np.flatnonzero(edge)
         kept = kind[edges[:-1]] > 0
         starts, ends = edges[:-1][kept], edges[1:][kept]
-        sums = np.zeros(n + 1, U)
-        np.cumsum(_CODES[data] * _power(_STEP, n), out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * _power(_BACK, n)[starts])
-        yield row, hashes, np.searchsorted(starts, at)
+        yield row, span_hashes(data, starts, ends), np.searchsorted(starts, at)
 
 
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -5,11 +5,11 @@ trees' roots, in order, are the leaves of a last tree, whose root stands for the
 dataset. A row's proof is the digests beside its path to that root: whoever holds the
 row and the proof can recompute the root, and finds out if anything was changed.
 
-Every level is built by joins of the level with itself. A node looks up its siblings by
-their places, which follow from its own (the last bit flipped in a binary tree, another
-slot of the same run otherwise). The first node of each run then states the parent.
-Levels are stored, so a lost executor costs a reread. Proofs are handed down from the
-roots, each level joined once with the one above.
+Every level is built by joins of the level below with itself. The first node of a run
+looks up its siblings by their places, which follow from its own (the last bit flipped in a
+binary tree, the run's other slots otherwise), and states the parent. Levels are stored,
+so a lost executor costs a reread. Proofs are handed down from the roots: each level is
+joined once with the one above, and a node finds its siblings among its parent's children.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from sparsely.llm.tables import small, staged
 #: Nodes up to which a level is broadcast. With their proofs that is some 30 MB.
 BROADCAST_NODES = 20_000
 
-PATH = "array<struct<before: string, after: string>>"
+DIGEST_BYTES = 32
+PATH = "array<struct<before: binary, after: binary>>"
 
 
 def digest(*parts: F.Column) -> F.Column:
@@ -54,33 +55,28 @@ def _numbered(leaves: DataFrame) -> DataFrame:
     return cut.join(small(counts), ["tree", "range"]).withColumn("place", F.col("at") + F.col("start")).drop("range", "at", "start")
 
 
-def _beside(nodes: DataFrame, arity: int, few: bool) -> DataFrame:
-    """``nodes`` with the joined digests of their siblings ``before`` and ``after`` them."""
+def _parents(nodes: DataFrame, arity: int, few: bool) -> DataFrame:
+    """The next level up, with the joined digests of each node's children."""
     place, slot = F.col("place"), F.col("place") % arity
-    found = nodes
+    found = nodes.where((F.col("size") > 1) & (slot == 0)).select("tree", "place", "size", "digest")
     for shift in range(1, arity):
-        sibling = place.bitwiseXOR(1) if arity == 2 else place - slot + (slot + shift) % arity
-        other = nodes.select("tree", F.col("place").alias("sibling"), F.col("digest").alias(f"digest_{shift}"))
+        sibling = place.bitwiseXOR(1) if arity == 2 else place + shift
+        other = nodes.where(slot == shift).select("tree", F.col("place").alias("sibling"), F.col("digest").alias(f"digest_{shift}"))
         found = found.withColumn("sibling", sibling).join(F.broadcast(other) if few else other, ["tree", "sibling"], "left").drop("sibling")
-    shifts = [(F.coalesce(f"digest_{shift}", F.lit("")), slot + shift < arity) for shift in range(1, arity)]
-    before = F.concat(*(F.when(~later, d).otherwise("") for d, later in shifts))
-    after = F.concat(*(F.when(later, d).otherwise("") for d, later in shifts))
-    return found.select(*nodes.columns, before.alias("before"), after.alias("after"))
+    children = F.concat("digest", *(F.coalesce(f"digest_{shift}", F.lit("")) for shift in range(1, arity)))
+    size, place = F.ceil(F.col("size") / arity).alias("size"), F.floor(place / arity).alias("place")
+    return found.select("tree", place, size, digest(children).alias("digest"), F.unhex(children).alias("children"))
 
 
 def _levels(nodes: DataFrame, arity: int) -> list[tuple[DataFrame, bool]]:
     """Every level from the leaves up, and whether it is small; a tree ends at the level where its size is 1."""
     rows, trees, most = nodes.agg(F.count("*"), F.count_distinct("tree"), F.max("size")).first()
-    levels = []
-    while True:
-        few = rows <= BROADCAST_NODES
-        level = staged(_beside(nodes, arity, few), "level")
-        levels.append((level, few))
-        if (most or 0) <= 1:
-            return levels
-        parent = [F.floor(F.col("place") / arity).alias("place"), F.ceil(F.col("size") / arity).alias("size")]
-        nodes = level.where((F.col("size") > 1) & (F.col("place") % arity == 0)).select("tree", *parent, digest(F.col("digest"), F.col("after")).alias("digest"))
+    levels = [(nodes, rows <= BROADCAST_NODES)]
+    while (most or 0) > 1:
+        nodes = staged(_parents(nodes, arity, levels[-1][1]), "level")
         rows, most = rows // arity + trees, -(-most // arity)
+        levels.append((nodes, rows <= BROADCAST_NODES))
+    return levels
 
 
 def _with_paths(levels: list[tuple[DataFrame, bool]], arity: int) -> DataFrame:
@@ -89,11 +85,14 @@ def _with_paths(levels: list[tuple[DataFrame, bool]], arity: int) -> DataFrame:
     for level, few in reversed(levels):
         path = F.array().cast(PATH)
         if above is not None:
-            above = above.select("tree", F.col("place").alias("parent"), F.col("path").alias("above"))
+            above = above.select("tree", F.col("place").alias("parent"), F.col("children").alias("run"), F.col("path").alias("above"))
             level = level.withColumn("parent", F.when(F.col("size") > 1, F.floor(F.col("place") / arity)))
             level = level.join(F.broadcast(above) if few_above else above, ["tree", "parent"], "left").drop("parent")
-            path = F.when(F.col("size") > 1, F.concat(F.array(F.struct("before", "after")), "above")).otherwise(path)
-        above, few_above = level.withColumn("path", path).drop("before", "after", "above"), few
+            start = (F.col("place") % arity * DIGEST_BYTES).cast("int")
+            before, after = F.substring("run", F.lit(1), start), F.substring("run", start + DIGEST_BYTES + 1, F.lit(arity * DIGEST_BYTES))
+            step = F.array(F.struct(before.alias("before"), after.alias("after")))
+            path = F.when(F.col("size") > 1, F.concat(step, "above")).otherwise(path)
+        above, few_above = level.withColumn("path", path).drop("run", "above"), few
     return above
 
 
@@ -118,21 +117,26 @@ def manifest(rows: DataFrame, tree: str, key: str, leaf: str, arity: int = 3) ->
     rows = rows.drop("subroot", "root", "path")
     # The mark before a name puts null, which has another, first.
     name = F.coalesce(F.concat(F.lit("="), F.col(tree).cast("string")), F.lit("-"))
-    leaves = rows.select(name.alias("tree"), F.col(key).alias("key"), F.col(leaf).alias("digest"), F.struct(*rows.columns).alias("row"))
+    leaves = rows.select(name.alias("tree"), F.col(key).alias("key"), F.col(leaf).alias("digest"), F.struct(*(rows[c] for c in rows.columns if c != leaf)).alias("row"))
     levels = _levels(_numbered(leaves), arity)
     subroots = _roots(levels).select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest", F.col("tree").alias("name"))
     tops = _levels(_numbered(subroots), arity)
     root = _roots(tops).first()
     tops = staged(_with_paths(tops, arity).select(F.col("name").alias("tree"), F.col("digest").alias("subroot"), F.col("path").alias("top")), "subroots")
     found = _with_paths(levels, arity).join(small(tops, BROADCAST_NODES), "tree")
-    return found.select("row.*", "subroot", F.lit(root and root.digest).alias("root"), F.concat("path", "top").alias("path"))
+    columns = [F.col("digest").alias(c) if c == leaf else F.col("row")[c].alias(c) for c in rows.columns]
+    return found.select(*columns, "subroot", F.lit(root and root.digest).alias("root"), F.concat("path", "top").alias("path"))
+
+
+def _text(digests: F.Column) -> F.Column:
+    return F.lower(F.hex(digests))
 
 
 def folded(leaf: F.Column, path: F.Column) -> F.Column:
     """The root that follows from a leaf and its path; another than the manifest's if either was changed."""
-    return F.aggregate(path, leaf, lambda node, beside: digest(beside.before, node, beside.after))
+    return F.aggregate(path, leaf, lambda node, beside: digest(_text(beside.before), node, _text(beside.after)))
 
 
 def proof_digest(path: F.Column) -> F.Column:
     """Digest of all digests on a path, from the leaf's siblings up."""
-    return digest(F.array_join(F.transform(path, lambda beside: F.concat(beside.before, beside.after)), ""))
+    return digest(F.array_join(F.transform(path, lambda beside: _text(F.concat(beside.before, beside.after))), ""))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsely.llm.tables import map_batches, small, staged
+from sparsely.llm.tables import map_batches, row_key, small, staged
 from sparsely.llm.tokens import ALPHANUMERIC, U, tokens
 
 #: Characters of benchmark text looked up in one pass; larger benchmarks take several.
@@ -165,7 +165,7 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 13, slack: i
     Null and wordless texts match nothing.
     """
     context = docs.sparkSession.sparkContext
-    docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(row_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = items.where("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = int(chars // PASS_CHARS + 1)
@@ -190,8 +190,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: fl
 
     Returns doc_id, n_words, n_hit (words inside an exact match), n_items and
     items_sha256 (items with exact matches; SHA-256 of their ids, sorted as strings and
-    joined by commas), contaminated (n_hit is ``share`` of the words or more, and not 0)
-    and n_near_items. A null text has no words. Rows that repeat each get a row.
+    joined by commas), contaminated (n_hit is ``share`` of the words or more, and not 0),
+    n_near_items and key (hash of doc_id and text). A null text has no words. Rows that repeat each get a row.
     """
     rows, matches = phrase_matches(docs, items, window)
     exact = ~F.col("near")
@@ -211,10 +211,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: fl
         F.sha2(F.concat_ws(",", items_of), 256).alias("items_sha256"),
         ((n_hit > 0) & (n_hit >= F.col("n_words") * F.lit(share))).alias("contaminated"),
         F.coalesce("n_near_items", F.lit(0)).cast("long").alias("n_near_items"),
+        "key",
     )
 
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``docs`` without its contaminated documents; rows without a doc_id stay."""
-    found = contamination(docs, items, **options).where("contaminated and doc_id is not null")
-    return docs.join(small(staged(found.select("doc_id").distinct(), "contaminated")), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without its contaminated rows. Other rows of the same doc_id stay."""
+    found = contamination(docs, items, **options).where("contaminated").select(F.col("key").alias("_key")).distinct()
+    return docs.join(small(staged(found, "contaminated")), row_key() == F.col("_key"), "left_anti")

@@ -13,7 +13,9 @@ Two relations between sets save most of the work:
   group's most typical set is compared with each of the others once; only
   the difference is kept. Two members' overlap follows from their two
   differences, so members linked to the typical set need no further look, and
-  the others are searched for among the differences by a prefix index.
+  the others are searched for among the differences by a prefix index. Sets
+  far from the typical one are compared with the most typical among
+  themselves, and so on, so that every large family has its own.
 
 Work grows with the number of documents in a group, not with its square.
 """
@@ -21,6 +23,7 @@ Work grows with the number of documents in a group, not with its square.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparsely.llm.components import components
-from sparsely.llm.tables import map_batches, small, staged
+from sparsely.llm.tables import map_batches, row_key, small, staged
 from sparsely.llm.tokens import SPACED, U, mix, shingles, signed, tokens, whole
 
 
+#: A group is searched for another large family while more sets than this are left and the last family was larger.
+FEW = 16
+
+
 def word_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Each text's set: sorted hashes of its distinct runs of ``words`` words."""
     for _, hashes, at in tokens(texts, SPACED):
@@ -88,7 +95,7 @@ def _name_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(len(s), int(signed(set_name(s))[0]) if len(s) else None) for s in word_sets(batch.column(1), words)]
-            yield pa.record_batch([batch.column(0), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64())], ["doc_id", "n_shingles", "name"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64())], ["doc_id", "key", "n_shingles", "name"])
 
     return run
 
@@ -118,9 +125,9 @@ def _listed(names: list, members: list) -> pa.RecordBatch:
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows in order of (list, name): every member of a list of several, with the list's first.
+    """From rows in order of (list, name): every member of a list of several, with the list's first and length.
 
-    Only the first member of the current list is kept between batches.
+    The length is that within a batch. Only the first member of the current list is kept between batches.
     """
     last_list = last_first = None
     told = False
@@ -142,7 +149,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if told:
             several[0] = False
         told = bool(length[-1] > 1 or (told and len(starts) == 1))
-        yield pa.record_batch([pa.array(names[several]), pa.array(first[several])], ["a", "b"])
+        yield pa.record_batch([pa.array(names[several]), pa.array(first[several]), pa.array(np.repeat(length, length)[several])], ["a", "b", "members"])
 
 
 def _full_sets(words: int):
@@ -162,71 +169,85 @@ def _full_sets(words: int):
 def ngram_links(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
     """``(sets, links)`` of ``docs(doc_id, text)``.
 
-    ``sets`` has a row for each document: doc_id, n_shingles (size of its set) and
+    ``sets`` has a row for each document: doc_id, key (hash of doc_id and text), n_shingles (size of its set) and
     name (equal for equal sets; null if the text has no words). ``links(a, b)``
     ties names: two sets are connected by links exactly when a chain of pairs
     with ``100 * |A & B| >= percent * |A | B|`` joins them. Pairs whose members are
     both linked to one typical set are not listed.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = staged(map_batches(docs, _name_sets(words), "doc_id long, n_shingles long, name long"), "sets")
+    sets = staged(map_batches(docs.select("doc_id", "text", row_key().alias("key")), _name_sets(words), "doc_id long, key long, n_shingles long, name long"), "sets")
     listed = map_batches(docs.select("text"), _list_sets(words, percent), "list long, name long")
-    met = map_batches(listed.repartition("list").sortWithinPartitions("list", "name"), _meet, "a long, b long")
-    met = staged(met.groupBy("a", "b").agg(F.count("*").alias("lists")), "met")
+    met = map_batches(listed.repartition("list").sortWithinPartitions("list", "name"), _meet, "a long, b long, members long")
+    met = staged(met.groupBy("a", "b").agg(F.sum("members").alias("members")), "met")
 
     groups = components(met.select("a", "b"))
     # One document stands for all with the same set.
     chosen = sets.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     chosen = staged(groups.join(chosen, groups.node == chosen.name).select("name", F.col("root").alias("grp"), "doc_id", "size"), "chosen")
-    # Typical is the set with the most sets like it, for which it needs many lists next to its size.
-    shared = met.where("a <> b").groupBy(F.col("b").alias("name")).agg(F.sum("lists").alias("lists"))
-    likes = F.coalesce(F.col("lists") / F.col("size"), F.lit(0.0))
-    typical = chosen.join(shared, "name", "left").groupBy("grp").agg(F.max_by("name", F.struct(likes, "name")).alias("typical")).select("typical")
-    full = docs.join(small(chosen.drop("size")), "doc_id").select("name", "grp", "text")
-    full = map_batches(full, _full_sets(words), "name long, grp long, items array<long>")
+    # Typical is the set that meets others most often for its size.
+    meetings = met.groupBy(F.col("a").alias("name")).agg(F.sum("members").alias("members"))
+    chosen = chosen.join(meetings, "name").select("name", "doc_id", F.struct("grp", (F.col("members") / F.col("size")).alias("likes")).alias("grp"))
+    full = docs.join(small(staged(chosen, "members")), "doc_id").select("name", "grp", "text")
+    full = map_batches(full, _full_sets(words), "name long, grp struct<grp: long, likes: double>, items array<long>").select("name", "grp.*", "items")
     full = staged(full, "full_sets")
     if full.count() > full.select("name").distinct().count():
         full = staged(full.dropDuplicates(["name"]), "full_sets")
 
-    typical = staged(typical, "typical")
-    centre = full.join(small(typical), full.name == typical.typical).select("grp", F.col("name").alias("centre"), F.col("items").alias("c"))
-    sized = full.join(centre, "grp").withColumn("n", F.size("items")).withColumn("n_centre", F.size("c"))
-    sized = sized.withColumn("d", F.col("n") + F.col("n_centre") - 2 * F.size(F.array_intersect("items", "c")))
-    apart = staged(_references(sized, percent), "differences")
+    apart = staged(_differences(full, percent), "differences")
     direct = apart.where("linked and name <> centre").select(F.col("name").alias("a"), F.col("centre").alias("b"))
     return sets, direct.union(_links_by_difference(apart, percent))
 
 
-def _references(sized: DataFrame, percent: int) -> DataFrame:
-    """Each set's difference from what it is compared through.
+def _differences(full: DataFrame, percent: int) -> DataFrame:
+    """Each set's difference from the typical set of its group, and whether the set ``seeks`` further links.
 
-    A set that is too far from the typical one to be linked to any set near it is far. Far
-    sets, and all others not linked to the typical set, meet in a group of their own
-    (``free``), whose reference is the empty set: no difference outgrows the sets.
+    A set is far if its difference from the typical one is larger than itself, and too large for
+    links to any set linked to the typical one. All sets not
+    linked to the typical one stay in a group with the far ones, whose most typical set is
+    next. What is left without a large family meets through the empty set: there, only
+    sets that were always far seek, since the others have been compared near a typical set.
     """
     p, q = 100 - percent, 100 + percent
     sizes = F.col("n") + F.col("n_centre")
-    sized = sized.withColumn("linked", p * sizes >= q * F.col("d"))
-    sized = sized.withColumn("far", q * F.col("d") > p * (sizes + 2 * F.floor(100 * F.col("n_centre") / percent)))
     unlike = F.concat(F.array_except("items", "c"), F.array_except("c", "items"))
-    no = F.lit(False)
-    near = F.struct("grp", no.alias("free"), no.alias("far"), "linked", "n_centre", "d", unlike.alias("diff"))
-    free = F.struct(F.xxhash64("grp", F.lit("free")).alias("grp"), F.lit(True).alias("free"), "far", no.alias("linked"), F.lit(0).alias("n_centre"), F.col("n").alias("d"), F.col("items").alias("diff"))
-    columns = ["name", "centre", "n"]
-    rows = sized.where("not far").select(*columns, near.alias("r")).union(sized.where("not linked").select(*columns, free.alias("r")))
-    return rows.select(*columns, "r.*")
+    count = lambda condition: F.count(F.when(F.expr(condition), 1))
+    found, left, turn = [], full.withColumn("fresh", F.lit(True)), 0
+    while True:
+        typical = left.where("fresh").groupBy("grp").agg(F.max_by("name", F.struct("likes", "name")).alias("typical")).select("typical")
+        centre = left.join(small(staged(typical, "typical")), F.col("name") == F.col("typical")).select("grp", F.col("name").alias("centre"), F.col("items").alias("c"))
+        sized = left.join(centre, "grp").withColumn("n", F.size("items")).withColumn("n_centre", F.size("c"))
+        sized = sized.withColumn("d", F.col("n") + F.col("n_centre") - 2 * F.size(F.array_intersect("items", "c")))
+        sized = sized.withColumn("linked", p * sizes >= q * F.col("d"))
+        reach = p * (sizes + 2 * F.floor(100 * F.col("n_centre") / percent))
+        sized = sized.withColumn("far", (F.col("d") > F.col("n")) & (q * F.col("d") > reach))
+        kept = F.when(~F.col("linked"), F.col("items")).alias("items")
+        sized = sized.select("name", "grp", "likes", kept, (F.col("fresh") & F.col("far")).alias("fresh"), "n", "centre", "n_centre", "d", "linked", "far", F.when(~F.col("far"), unlike).alias("diff"))
+        sized = staged(sized, "compared")
+        turn += 1
+        place = F.xxhash64("grp", F.lit(turn)).alias("grp")
+        found.append(sized.where("not far").select("name", "centre", "n", place, "linked", (~F.col("linked")).alias("seeks"), "n_centre", "d", "diff"))
+        groups = sized.groupBy("grp").agg(count("linked").alias("family"), count("fresh").alias("fresh"), count("not linked").alias("members"))
+        groups = groups.where("fresh > 0 and members > 1").select("grp", F.expr(f"family > {FEW} and fresh > {FEW}").alias("again"))
+        rest = sized.where("not linked").join(small(staged(groups, "groups_left")), "grp")
+        place = F.xxhash64("grp", F.lit(-turn)).alias("grp")
+        found.append(rest.where("not again").select("name", "centre", "n", place, "linked", F.col("fresh").alias("seeks"), F.lit(0).alias("n_centre"), F.col("n").alias("d"), F.col("items").alias("diff")))
+        left = rest.where("again").select("name", "grp", "likes", "items", "fresh")
+        if left.isEmpty():
+            return reduce(DataFrame.union, found)
 
 
 def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
-    """Links of the sets that aren't linked to their group's typical set.
+    """Links of the sets that seek more than that to their group's typical set.
 
     Sets x and y differ in what their differences from one reference don't share.
     For a link with an unlinked x, the two differences overlap in more than half of
     y's; rarest items first, a prefix of each then holds a common item.
     """
     count = lambda condition: F.count(F.when(F.expr(condition), 1))
-    open_groups = apart.groupBy("grp", "free").agg(count("not linked").alias("unlinked"), count("far").alias("n_far"), F.count("*").alias("members"))
-    open_groups = open_groups.where("if(free, n_far > 0 and members > 1, unlinked > 0 and members > 2)")
+    open_groups = apart.groupBy("grp").agg(count("seeks").alias("seeking"), F.count("*").alias("members"), F.min("n_centre").alias("n_centre"))
+    # A set has already been compared with the typical one.
+    open_groups = open_groups.where("seeking > 0 and members > if(n_centre = 0, 1, 2)")
     open_groups = staged(open_groups.select("grp"), "open_groups")
     rows = apart.join(small(open_groups), "grp")
     # Items that only one set of a group has can't be met; their number alone counts.
@@ -238,11 +259,11 @@ def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
     half = F.ceil((F.col("d") + F.lit(p) * (F.col("n_centre") - F.col("n")) / q) / 2 - 1e-9)
     floor_any = F.greatest(F.lit(1), F.col("d") - reach)
     own = Window.partitionBy("grp", "name")
-    ranked = items.join(apart.select("grp", "name", "n", "n_centre", "d", "linked"), ["grp", "name"])
+    ranked = items.join(apart.select("grp", "name", "n", "n_centre", "d", "seeks"), ["grp", "name"])
     alone = F.col("d") - F.count("*").over(own)
     ranked = ranked.withColumn("at", alone + F.row_number().over(own.orderBy("sets", "item")) - 1).where(F.col("at") <= F.col("d") - floor_any)
     ranked = staged(ranked.withColumn("indexed", F.col("at") <= F.col("d") - F.greatest(floor_any, half)), "prefixes")
-    x = ranked.where("not linked").select("grp", "item", *(F.col(c).alias(f"{c}_x") for c in ("name", "n", "d", "at")))
+    x = ranked.where("seeks").select("grp", "item", *(F.col(c).alias(f"{c}_x") for c in ("name", "n", "d", "at")))
     y = ranked.where("indexed").select("grp", "item", *(F.col(c).alias(f"{c}_y") for c in ("name", "n", "d", "at")))
     fits = F.expr(f"name_x <> name_y and {q} * (d_x + d_y - 2 * least(d_x - at_x, d_y - at_y)) <= {p} * (n_x + n_y)")
     pairs = x.join(y, ["grp", "item"]).where(fits).select("grp", F.greatest("name_x", "name_y").alias("a"), F.least("name_x", "name_y").alias("b")).distinct()
@@ -252,6 +273,17 @@ def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
     return both.where(p * (F.col("n_a") + F.col("n_b")) >= q * differ).select("a", "b")
 
 
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, key, n_shingles, component_id, first``: the last is the key of the group's first row."""
+    sets, links = ngram_links(docs, words, percent)
+    roots = components(links)
+    tied = sets.join(roots, sets.name == roots.node, "left").select("doc_id", "key", "n_shingles", F.coalesce("root", "name").alias("group"))
+    tied = staged(tied, "tied")
+    least = tied.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.min(F.struct("doc_id", "key")).alias("first"))
+    found = tied.join(least, "group", "left")
+    return found.select("doc_id", "key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("first.key", "key").alias("first"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs(doc_id, text)``.
 
@@ -260,24 +292,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     only n-gram. A null, empty or blank text has an empty set and is alone. Rows that
     repeat a doc_id each get a row. An empty table gives an empty result.
     """
-    sets, links = ngram_links(docs, words, percent)
-    roots = components(links)
-    tied = sets.join(roots, sets.name == roots.node, "left").select("doc_id", "n_shingles", F.coalesce("root", "name").alias("key"))
-    tied = staged(tied, "tied")
-    least = tied.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("component_id"))
-    return tied.join(least, "key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return _grouped(docs, words, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each group the row with the smallest doc_id stays.
 
-    Of rows that repeat that doc_id one stays. Rows with an empty text or a null doc_id all stay.
+    Of equal rows one stays. Unlike texts that share a doc_id aren't duplicates. Rows with
+    an empty text or a null doc_id all stay.
     """
-    groups = staged(near_duplicate_groups(docs.where("doc_id is not null"), words, percent), "groups")
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(small(gone), "doc_id", "left_anti")
-    repeated = groups.where("n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    rows = staged(_grouped(docs.where("doc_id is not null"), words, percent), "groups")
+    gone = rows.where("key <> first").select(F.col("key").alias("_key")).distinct()
+    kept = docs.join(small(gone), row_key() == F.col("_key"), "left_anti")
+    repeated = rows.where("n_shingles > 0 and key = first").groupBy(F.col("key").alias("_key")).count().where("count > 1").select("_key")
     if repeated.isEmpty():
-        return kept.select(*docs.columns)
-    again = kept.join(small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(small(repeated), "doc_id", "left_anti").unionByName(again).select(*docs.columns)
+        return kept
+    again = kept.withColumn("_row", row_key()).join(small(repeated), F.col("_row") == F.col("_key"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return kept.join(small(repeated), row_key() == F.col("_key"), "left_anti").unionByName(again)

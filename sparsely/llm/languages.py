@@ -152,6 +152,11 @@ def _predict(model):
     return run
 
 
+def readable() -> F.Column:
+    """Whether the text has a letter."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1) from the column text alone.
 
@@ -164,5 +169,4 @@ def identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     columns = ["text", *(c for c in docs.columns if c != "text")]
     schema = docs.select(*columns).schema.add("lang_pred", "string").add("score", "double")
     found = map_batches(docs.select(*columns), _predict(docs.sparkSession.sparkContext.broadcast(model)), schema)
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return found.select(*docs.columns, F.when(readable, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"), F.when(readable, F.col("score")).otherwise(0.0).alias("score"))
+    return found.select(*docs.columns, F.when(readable(), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"), F.when(readable(), F.col("score")).otherwise(0.0).alias("score"))

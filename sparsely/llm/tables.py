@@ -15,7 +15,13 @@ from sparsely.storage import fresh_dir
 #: Rows up to which a slim table (a few numbers or short strings a row) is broadcast.
 BROADCAST_ROWS = 1_000_000
 
-DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: While a table is written: shuffle files go once it is done, and Python workers and
+#: Parquet writers hold little text at a time.
+WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+ROW_GROUP_BYTES = 32 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,12 +36,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     dropped as soon as it is done, so disks hold those of one step at a time.
     """
     spark, path = df.sparkSession, fresh_dir(df.sparkSession, name)
-    before = spark.conf.get(DROP_SHUFFLES)
-    spark.conf.set(DROP_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in WRITING}
     try:
-        df.write.parquet(path)
+        for name, value in WRITING.items():
+            spark.conf.set(name, value)
+        df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     finally:
-        spark.conf.set(DROP_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -54,6 +62,11 @@ def fraction(*columns, seed: int) -> F.Column:
     return (bits.cast("double") + 0.5) / float(1 << 53)
 
 
+def row_key() -> F.Column:
+    """A document's name where ids may repeat: the hash of its doc_id and text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 #: Words are what lies between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 

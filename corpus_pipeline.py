@@ -18,7 +18,7 @@ from sparsely.llm.tables import read_table, staged
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set each document's language from its text; texts without a letter go."""
     model = languages.train(docs.where(~held_out()))
-    found = languages.identified(docs, model).where(F.col("lang_pred") != languages.UNKNOWN)
+    found = languages.identified(docs, model).where(languages.readable())
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -3,16 +3,15 @@
 ``multiply_files`` is the command-line job. It
 
 1. refuses an existing result or products folder, before any work;
-2. validates every line of both operands (one parallel pass each), failing
-   with the file and line of an invalid one, before anything is written;
+2. scans each operand's text once, which validates every line and stores its
+   entry, failing with the file and line of an invalid one before any result is written;
 3. multiplies; with a products folder, the unsummed partial products are
    written there as Parquet, left in place, and summed from there;
 4. writes the cells ordered by row, then column, as ``i<TAB>j<TAB>v`` lines
    into the new result folder, part files in order by name.
 
 Either operand may be one file or a folder of files, and both may be the
-same path: the two sides are read independently, so ``A x A`` is the true
-square.
+same path: ``A x A`` is the true square, from one scan.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from sparsely.operators.order import order_cells
 from sparsely.operators.product import matmul_ordered, partial_products_of, sum_cells
 from sparsely.sinks.products import load_products, save_products
 from sparsely.sinks.text import write_entries
-from sparsely.sources.entries import check_files, read_entries
+from sparsely.sources.entries import read_entries, stage_entries
 from sparsely.storage import refuse_existing
 
 
@@ -40,10 +39,8 @@ def multiply_files(
     if products_path is not None and products_path.rstrip("/") == result_path.rstrip("/"):
         raise ValueError(f"result and products need different folders: {result_path}")
     refuse_existing(spark, result_path, products_path)
-    m_lines = check_files(spark, left_path, sep)
-    n_lines = check_files(spark, right_path, sep)
-    m = read_entries(spark, left_path, sep, validate=False)
-    n = read_entries(spark, right_path, sep, validate=False)
+    m, m_lines = stage_entries(spark, left_path, sep)
+    n, n_lines = (m, m_lines) if right_path == left_path else stage_entries(spark, right_path, sep)
     if products_path is not None:
         save_products(partial_products_of(m, n, n_entries=n_lines), products_path)
         cells = sum_cells(load_products(spark, products_path))

@@ -2,9 +2,9 @@
 
 The reader checks every line before it returns any entry. Spark evaluates
 lazily and would otherwise never look at a line whose entry joins nothing,
-so validation is its own action: one aggregate over all lines that yields
-the count of invalid lines and the first of them. Only when one exists is
-its exact line number worked out, from that one file.
+so validation is its own action: either one aggregate over all lines, or a scan
+that stores the entries as it checks them (``stage_entries``), for jobs that need
+both. Only when a line is invalid is its exact number worked out, from that one file.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsely.functions.grammar import entry_fields, entry_pattern, entry_values, strip_cr
+from sparsely.schema import ENTRY_DDL
 from sparsely.sources.lines import literal_path, raw_lines, read_lines
+from sparsely.storage import fresh_dir
 
 
 class InvalidEntryLine(ValueError):
@@ -103,14 +105,35 @@ def check_files(spark: SparkSession, path: str | list[str], sep: str = ",") -> i
     Returns the number of lines, all valid.
     """
     total, n, first = first_invalid_line(raw_lines(spark, path), ["path", "split", "seq"], sep)
-    if first is None:
-        return total
-    # exact line number: number the lines of that one file and find the first bad one
+    if first is not None:
+        raise _with_line_number(spark, first, n, sep)
+    return total
+
+
+def _with_line_number(spark: SparkSession, first: dict, n: int, sep: str) -> InvalidEntryLine:
+    """The error for the first of ``n`` invalid lines: its file's lines are numbered to find it."""
     numbered = with_parsed(read_lines(spark, literal_path(first["path"])), sep)
     bad = numbered.where(~F.col("e.valid")).orderBy("line_no").select("path", "line_no", "line").first()
     if bad is None:
-        raise InvalidEntryLine(first["path"], -1, first["line"], n)
-    raise InvalidEntryLine(bad["path"], int(bad["line_no"]), bad["line"], n)
+        return InvalidEntryLine(first["path"], -1, first["line"], n)
+    return InvalidEntryLine(bad["path"], int(bad["line_no"]), bad["line"], n)
+
+
+def stage_entries(spark: SparkSession, path: str | list[str], sep: str = ",") -> tuple[DataFrame, int]:
+    """Check and parse coordinate files in a single scan: their entries, stored, and how many there are.
+
+    The scan writes typed entries, and invalid lines with their place, to a new folder under the
+    shared checkpoint folder. An invalid line then fails as in ``read_entries``.
+    """
+    parsed = with_parsed(raw_lines(spark, path), sep)
+    bad = F.when(~F.col("e.valid"), F.struct("path", "split", "seq", "line")).alias("invalid")
+    target = fresh_dir(spark, "entries")
+    parsed.select("e.i", "e.j", "e.v", bad).write.parquet(target)
+    stored = spark.read.schema(f"{ENTRY_DDL}, invalid struct<path: string, split: bigint, seq: bigint, line: string>").parquet(target)
+    lines, n, first = stored.agg(F.count(F.lit(1)), F.count("invalid"), F.min("invalid")).first()
+    if first is not None:
+        raise _with_line_number(spark, first.asDict(), n, sep)
+    return stored.select("i", "j", "v"), lines
 
 
 def read_entries(spark: SparkSession, path: str | list[str], sep: str = ",", validate: bool = True) -> DataFrame:

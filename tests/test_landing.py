@@ -52,3 +52,34 @@ def test_days_landing_later_are_added(spark, workdir):
     store = merge_by_landing_day(lines, right_matrix(spark), root)
     assert {(r.i, r.j): r.v for r in store.cells().collect()} == expected(spark, lines)
     assert ProductTable(spark, root).version() == 3
+
+
+def test_a_merge_rewrites_only_the_ranges_it_touches(spark, workdir):
+    right = right_matrix(spark)
+    entries = lambda *rows: spark.createDataFrame([(i, 0, 1.0) for i in rows], "i bigint, j bigint, v double")
+    none = spark.createDataFrame([], "path string, line_no bigint, line string")
+    store = ProductTable(spark, os.path.join(workdir, "product"), range_rows=10)
+    store.merge_classified(dt.date(2026, 11, 1), entries(-1, 5, 25), none, right)
+    files = lambda: {f for f in store.cells().inputFiles()}
+    before = files()
+    store.merge_classified(dt.date(2026, 11, 2), entries(7, 1 << 62), none, right)
+    kept = {f for f in before if "range=0/" not in f}
+    assert len(kept) < len(before) and kept < files() and not (before - kept) & files()
+    again = ProductTable(spark, store.root, range_rows=10)
+    assert {r.i for r in again.cells().collect()} == {-1, 5, 7, 25, 1 << 62}
+    touched = {(str(r.landing_date), r.i, r.before) for r in again.changes().collect()}
+    assert touched == {("2026-11-01", i, None) for i in (-1, 5, 25)} | {("2026-11-02", i, None) for i in (7, 1 << 62)}
+
+
+def test_copies_are_withdrawn_once(spark, workdir):
+    lines, right = made_up_inbox(spark), right_matrix(spark)
+    store = merge_by_landing_day(lines, right, os.path.join(workdir, "product"))
+    changes = sorted(map(str, store.changes().collect()))
+    copies = store.withdraw_copies(lines, right).collect()
+    assert [(r.path, r.copy_of) for r in copies] == [("inbox/dt=2026-11-02/b-copy.csv", "inbox/dt=2026-11-02/b.csv")]
+    exp = expected(spark, lines.where("path not like '%copy%'"))
+    assert {(r.i, r.j): r.v for r in store.cells().collect()} == exp
+    again = ProductTable(spark, store.root)
+    assert again.withdraw_copies(lines, right).collect() == [] and again.version() == store.version() == 4
+    assert {(r.i, r.j): r.v for r in again.cells().collect()} == exp
+    assert sorted(map(str, again.changes().collect())) == changes and again.withdrawn().collect() == copies

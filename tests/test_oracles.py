@@ -33,6 +33,7 @@ JOBS = [
     (landing.inbox_load, "inbox_valid_entries", True),
     (landing.ingest_left_lines, "left_line_entries_sourced", True),
     (landing.inbox_daily_merge, "inbox_right_product", False),
+    (landing.inbox_without_copies, "inbox_product_without_copies", False),
     (workloads.part_supplier_cooccurrence, "part_supplier_cooccurrence", False),
     (workloads.customer_part_quantity, "customer_part_quantity", False),
     (workloads.customer_part_recommendations, "customer_part_recommendations", True),
@@ -64,6 +65,18 @@ def test_inbox_report(spark, scale):
     assert_same_rows(got[sorted(got.columns)], exp[sorted(exp.columns)])
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_inbox_product_changes(spark, scale):
+    tables = os.path.join(data_dir(), scale)
+    got = landing.inbox_product_changes(spark, tables).toPandas()
+    con = duck_over(tables)
+    con.execute("SET TimeZone = 'UTC'")
+    exp = con.execute(sql.load("inbox_product_changes")).df()
+    got["landing_date"] = got["landing_date"].astype(str)
+    exp["landing_date"] = exp["landing_date"].dt.date.astype(str)
+    assert_same_rows(got, exp)
+
+
 def test_bucket_fanout_matches_sql(spark):
     tables = os.path.join(data_dir(), "sf0.001")
     got = workloads.part_order_bucket_fanout(spark, tables).toPandas()

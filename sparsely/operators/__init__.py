@@ -1,6 +1,7 @@
 """Operators over entry-schema DataFrames: joins, products, sums, order, statistics."""
 
-from sparsely.operators.order import first_cells, order_cells
+from sparsely.operators.masked import masked_matmul
+from sparsely.operators.order import first_cells, highest_of_rows, order_cells
 from sparsely.operators.product import (
     chain,
     fits_broadcast,
@@ -18,7 +19,9 @@ __all__ = [
     "first_cells",
     "fits_broadcast",
     "gram",
+    "highest_of_rows",
     "join_entries",
+    "masked_matmul",
     "matmul",
     "matmul_ordered",
     "order_cells",

@@ -1,4 +1,4 @@
-"""Row-major order of cells: by row index, then column index, numerically."""
+"""Order of cells: by row and column index, or by value within each row."""
 
 from __future__ import annotations
 
@@ -31,6 +31,17 @@ def first_cells(cells: DataFrame, count: int = 1000) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("pos"), "i", "j", "v")
 
 
+def highest_of_rows(cells: DataFrame, count: int = 10) -> DataFrame:
+    """``i, rank, j, v``: the ``count`` highest cells of each row, equal values by smaller ``j``.
+
+    NaN isn't ranked. Tasks cut their rows to ``count`` cells before any are shuffled, so a
+    very long row is no burden.
+    """
+    best = Window.partitionBy("i").orderBy(F.col("v").desc(), F.col("j").asc())
+    ranked = cells.where(~F.isnan("v")).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= count).select("i", "rank", "j", "v")
+
+
 def first_product_cells(m: DataFrame, n: DataFrame, count: int = 1000) -> DataFrame:
     """``first_cells`` of ``M x N`` without forming the whole product.
 

@@ -77,6 +77,11 @@ def first_product_cells(spark: SparkSession, tables_dir: str, count: int = 1000)
     return order.first_product_cells(*entry_operands(spark, tables_dir), count)
 
 
+def highest_product_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten columns with the highest values in each row of ``left_entries x right_entries``."""
+    return order.highest_of_rows(multiply_entry_tables(spark, tables_dir))
+
+
 def write_left_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ``left_entries`` as tab-separated text into a new folder and read it back."""
     out = fresh_dir(spark, "left-entries-text")

@@ -41,6 +41,8 @@ JOBS = [
     (workloads.embedding_gram, "embedding_gram", False),
     (workloads.link_two_hop, "link_two_hop", False),
     (workloads.link_three_hop, "link_three_hop", False),
+    (workloads.link_clustering, "link_clustering", False),
+    (table_jobs.highest_product_columns, "top_columns_per_row", False),
 ]
 
 

@@ -89,7 +89,13 @@ def read_lines(spark: SparkSession, path: str | list[str], relative_to: str | No
 
     With ``relative_to``, paths are reported relative to that folder.
     """
-    raw, staged = raw_lines(spark, path), fresh_dir(spark, "lines")
+    return store_lines(raw_lines(spark, path), relative_to)
+
+
+def store_lines(raw: DataFrame, relative_to: str | None = None) -> DataFrame:
+    """Numbered lines of a scan like that of ``raw_lines``, which is read once and stored."""
+    spark = raw.sparkSession
+    staged = fresh_dir(spark, "lines")
     raw.write.parquet(staged)
     out = number_lines(spark.read.schema(raw.schema).parquet(staged))
     if relative_to is not None:

@@ -17,14 +17,18 @@ lateness, and a copy under another name counts again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparsely.functions.entries import stored_entries
 from sparsely.operators.product import DEFAULT_BROADCAST_ENTRIES, matmul, sum_cells
 from sparsely.plans.landing import classify
-from sparsely.schema import ENTRY_SCHEMA
-from sparsely.sources.lines import file_path, literal_path, read_lines
+from sparsely.schema import ENTRY_DDL, ENTRY_SCHEMA
+from sparsely.sources.lines import file_path, store_lines
 from sparsely.storage import list_files, path_exists
 
 
@@ -132,34 +136,97 @@ def start_landing_stream(
     """
     n_entries = None if right is None else right.count()
     store = StreamStore(spark, store_root)
-    files = (
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        classified = _classified(batch, relative_to, sep)
+        _keep_invalid(classified, store, batch_id)
+        if right is not None:
+            entries = classified.where(F.col("status") == "valid").select("i", "j", "v")
+            delta = matmul(entries, right, broadcast_entries=broadcast_entries, n_entries=n_entries)
+            delta.write.mode("overwrite").parquet(f"{store.deltas}/batch={batch_id}")
+
+    return _start(_landed_lines(spark, landing_dir, files_per_batch), each_batch, checkpoint, available_now)
+
+
+def _landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
+    """A stream of the lines of files as they land, with what is needed to number them."""
+    text = (
         spark.readStream.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         # late files carry old dates; never skip a file for its age
         .option("maxFileAge", "36500d")
         .text(landing_dir)
-        .select(file_path().alias("path"))
     )
+    return text.select(F.col("value").alias("line"), file_path().alias("path"), F.col("_metadata.file_block_start").alias("split"))
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # the batch's file list is bounded by files_per_batch
-        paths = [r["path"] for r in batch.select("path").distinct().collect()]
-        if not paths:
-            return
-        lines = read_lines(batch.sparkSession, [literal_path(p) for p in paths], relative_to)
-        classified = classify(lines, sep)
-        (classified.where(F.col("status") == "quarantined").select("path", "line_no", "line")
-         .write.mode("overwrite").parquet(f"{store.quarantine_path}/batch={batch_id}"))
-        if right is not None:
-            entries = classified.where(F.col("status") == "valid").select("i", "j", "v")
-            delta = matmul(entries, right, broadcast_entries=broadcast_entries, n_entries=n_entries)
-            delta.write.mode("overwrite").parquet(f"{store.deltas}/batch={batch_id}")
 
-    writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+def _classified(batch: DataFrame, relative_to: str | None, sep: str) -> DataFrame:
+    """A batch's lines, numbered and parsed; its text is read once."""
+    return classify(store_lines(batch.withColumn("seq", F.monotonically_increasing_id()), relative_to), sep)
+
+
+def _keep_invalid(classified: DataFrame, store: StreamStore, batch_id: int) -> None:
+    invalid = classified.where(F.col("status") == "quarantined").select("path", "line_no", "line")
+    invalid.write.mode("overwrite").parquet(f"{store.quarantine_path}/batch={batch_id}")
+
+
+def _start(stream: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def start_two_sided_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    right_folder: str,
+    store_root: str,
+    checkpoint: str,
+    right: DataFrame,
+    files_per_batch: int = 16,
+    available_now: bool = True,
+    sep: str = ",",
+    broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES,
+) -> StreamingQuery:
+    """Keep ``M x N`` current while files land for both operands under one folder.
+
+    Files in ``landing_dir/right_folder`` add to N, which starts as ``right``; all others add to M. One
+    stream takes both in the order in which they land, so that a batch knows exactly what was there
+    before. With new entries dM and dN, the product grows by ``dM x (N + dN)`` and
+    ``M x dN``. Entries are stored by batch; a replayed batch replaces its own and reads only earlier ones.
+    """
+    store, start = StreamStore(spark, store_root), stored_entries(right)
+    n_start = start.count()
+    entries_path = f"{store.root}/entries"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        classified = _classified(batch, landing_dir, sep)
+        _keep_invalid(classified, store, batch_id)
+        side = F.when(F.startswith("path", F.lit(f"{right_folder}/")), "right").otherwise("left").alias("side")
+        valid = classified.where(F.col("status") == "valid").select("i", "j", "v", side)
+        valid.write.mode("overwrite").partitionBy("side").parquet(f"{entries_path}/batch={batch_id}")
+        stored = spark.read.schema(f"{ENTRY_DDL}, batch bigint, side string").parquet(entries_path)
+        stored = stored.where(F.col("batch") <= batch_id)
+        counts = {(r["new"], r["side"]): r["n"] for r in stored.groupBy((F.col("batch") == batch_id).alias("new"), "side").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+        def part(side: str, new: bool) -> tuple[DataFrame, int]:
+            rows = stored.where((F.col("side") == side) & ((F.col("batch") == batch_id) if new else (F.col("batch") < batch_id)))
+            return rows.select("i", "j", "v"), counts.get((new, side), 0)
+
+        (dm, n_dm), (m, n_m), (dn, n_dn), (n, n_n) = (part(side, new) for side in ("left", "right") for new in (True, False))
+        grown = []
+        if n_dm:
+            whole = start.unionByName(n).unionByName(dn)
+            grown.append(matmul(dm, whole, broadcast_entries=broadcast_entries, m_entries=n_dm, n_entries=n_start + n_n + n_dn))
+        if n_dn and n_m:
+            grown.append(matmul(m, dn, broadcast_entries=broadcast_entries, m_entries=n_m, n_entries=n_dn))
+        delta = sum_cells(reduce(DataFrame.unionByName, grown)) if grown else spark.createDataFrame([], ENTRY_SCHEMA)
+        delta.write.mode("overwrite").parquet(f"{store.deltas}/batch={batch_id}")
+
+    return _start(_landed_lines(spark, landing_dir, files_per_batch), each_batch, checkpoint, available_now)
+
+
 def start_entry_stream(
     spark: SparkSession,
     entries_dir: str,
@@ -183,7 +250,4 @@ def start_entry_stream(
         delta = matmul(batch, right, broadcast_entries=broadcast_entries, n_entries=n_entries)
         delta.write.mode("overwrite").parquet(f"{store.deltas}/batch={batch_id}")
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
+    return _start(stream, each_batch, checkpoint, available_now)

@@ -6,7 +6,7 @@ import os
 
 
 from sparsely.operators.product import matmul
-from sparsely.streaming.landing import StreamStore, start_entry_stream, start_landing_stream
+from sparsely.streaming.landing import StreamStore, start_entry_stream, start_landing_stream, start_two_sided_stream
 from tests.helpers import write_text
 
 
@@ -62,3 +62,25 @@ def test_entry_stream_any_batching(spark, workdir):
         got = {(r.i, r.j): r.v for r in StreamStore(spark, store_root).cells().collect()}
         assert got.keys() == expected.keys()
         assert all(abs(got[k] - expected[k]) <= 1e-9 for k in got)
+
+
+def test_files_landing_for_both_operands(spark, workdir):
+    root, store_root, ck = (os.path.join(workdir, name) for name in ("landing", "store", "ck"))
+    right = spark.createDataFrame([(0, 0, 2.0), (1, 0, 3.0), (None, 0, 1.0)], "i bigint, j bigint, v double")
+
+    def run(files_per_batch):
+        start_two_sided_stream(spark, root, "right", store_root, ck, right, files_per_batch=files_per_batch).awaitTermination()
+        return {(r.i, r.j): r.v for r in StreamStore(spark, store_root).cells().collect()}
+
+    # made-up landing files: (row, column, value) entries, some invalid
+    land(root, "right/a.csv", ["1,5,10", "x"], 1000)
+    land(root, "left/a.csv", ["7,0,1", "7,1,1"], 2000)
+    assert run(1) == {(7, 0): 5.0, (7, 5): 10.0}
+    land(root, "right/b.csv", ["0,0,1", "0,6,1"], 3000)
+    land(root, "left/b.csv", ["8,0,1", "i,j,v"], 4000)
+    expected = {(7, 0): 6.0, (7, 5): 10.0, (7, 6): 1.0, (8, 0): 3.0, (8, 6): 1.0}
+    assert run(2) == expected and run(2) == expected
+    land(root, "right/b-copy.csv", ["0,0,1", "0,6,1"], 5000)
+    assert run(1) == {(7, 0): 7.0, (7, 5): 10.0, (7, 6): 2.0, (8, 0): 4.0, (8, 6): 2.0}
+    invalid = sorted(tuple(r) for r in StreamStore(spark, store_root).quarantine().collect())
+    assert invalid == [("left/b.csv", 2, "i,j,v"), ("right/a.csv", 2, "x")]

@@ -168,8 +168,9 @@ def test_resampling_prefers_wanted_texts(spark):
     assert quality.resampled(docs.where("doc_id < 0"), 0.5).collect() == []
 
 
-@pytest.mark.parametrize("sent", [1 << 22, 500])
-def test_each_ngram_has_its_own_ratio(spark, sent):
+@pytest.mark.parametrize("slice_bits", [28, 16])
+def test_ratios_are_close_to_exact_ones(spark, slice_bits):
+    """Steps and shared cells move a text's ratio by less than a twentieth of what lies between the texts."""
     texts = [(k, " ".join(f"w{(k * 7919 + j * j * 31) % 60013}" for j in range(400)), k % 3 == 0) for k in range(400)]
     rows = texts + texts[:2] + [(None, "w1 w2", None), (900, None, True)]
     grams = lambda text: (w := (text or "").split()) + [*zip(w, w[1:])]
@@ -179,11 +180,18 @@ def test_each_ngram_has_its_own_ratio(spark, sent):
         target.update(grams(text) if wanted else [])
     share = target.total() / raw.total()
     ratio = lambda text: sum(math.log((target[g] + 3) / (raw[g] * share + 3)) for g in grams(text))
-    got = quality.log_ratios(spark.createDataFrame(rows, "doc_id long, text string, wanted boolean"), sent=sent).collect()
+    got = quality.log_ratios(spark.createDataFrame(rows, "doc_id long, text string, wanted boolean"), slice_bits=slice_bits).select("doc_id", "log_ratio").collect()
     order = lambda pairs: sorted(pairs, key=lambda p: (p[0] is None, p[0]))
     want = order((k, ratio(text)) for k, text, _ in rows)
     assert [k for k, _ in order(got)] == [k for k, _ in want]
-    assert [r for _, r in order(got)] == pytest.approx([r for _, r in want], abs=1e-5)
+    spread = max(r for _, r in want) - min(r for _, r in want)
+    assert [r for _, r in order(got)] == pytest.approx([r for _, r in want], abs=spread / 20)
+
+
+def test_resampling_without_ids(spark):
+    docs = spark.createDataFrame([(None, f"some text {k // 2}", k % 2 == 0) for k in range(40)], "doc_id long, text string, wanted boolean")
+    kept = quality.resampled(docs, 0.5)
+    assert kept.count() == 20 and kept.where("doc_id is not null").isEmpty()
 
 
 def test_quotes_link_messages(spark):

@@ -25,6 +25,15 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and documents of every source before and after the mix, against its target."""
+    rows = document_mix(spark, tables_dir).groupBy("source").agg(
+        F.count(F.lit(1)).alias("documents"), F.sum("size").alias("words"), F.max("target").alias("target"), F.sum("taken").alias("taken"),
+        F.count(F.when(F.col("copies") == 0, 1)).alias("left_out"), F.count(F.when(F.col("copies") > 1, 1)).alias("repeated"),
+    )
+    return rows.withColumn("off_target", F.when(F.col("target") > 0, F.col("taken") / F.col("target") - 1))
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited text's and to its neighbour's."""
     return fingerprints.compared_with_edits(read_table(spark, tables_dir, "documents"))

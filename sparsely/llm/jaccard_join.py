@@ -251,7 +251,7 @@ def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
     open_groups = staged(open_groups.select("grp"), "open_groups")
     rows = apart.join(small(open_groups), "grp")
     # Items that only one set of a group has can't be met; their number alone counts.
-    items = rows.select("grp", "name", F.explode("diff").alias("item"))
+    items = rows.select("grp", "name", "n", "n_centre", "d", "seeks", F.explode("diff").alias("item"))
     items = items.withColumn("sets", F.count("*").over(Window.partitionBy("grp", "item"))).where("sets > 1")
     p, q = 100 - percent, 100 + percent
     # Most items in which a set of n can differ from one that it is linked to.
@@ -259,9 +259,8 @@ def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
     half = F.ceil((F.col("d") + F.lit(p) * (F.col("n_centre") - F.col("n")) / q) / 2 - 1e-9)
     floor_any = F.greatest(F.lit(1), F.col("d") - reach)
     own = Window.partitionBy("grp", "name")
-    ranked = items.join(apart.select("grp", "name", "n", "n_centre", "d", "seeks"), ["grp", "name"])
     alone = F.col("d") - F.count("*").over(own)
-    ranked = ranked.withColumn("at", alone + F.row_number().over(own.orderBy("sets", "item")) - 1).where(F.col("at") <= F.col("d") - floor_any)
+    ranked = items.withColumn("at", alone + F.row_number().over(own.orderBy("sets", "item")) - 1).where(F.col("at") <= F.col("d") - floor_any)
     ranked = staged(ranked.withColumn("indexed", F.col("at") <= F.col("d") - F.greatest(floor_any, half)), "prefixes")
     x = ranked.where("seeks").select("grp", "item", *(F.col(c).alias(f"{c}_x") for c in ("name", "n", "d", "at")))
     y = ranked.where("indexed").select("grp", "item", *(F.col(c).alias(f"{c}_y") for c in ("name", "n", "d", "at")))

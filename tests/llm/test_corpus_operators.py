@@ -5,12 +5,10 @@ from __future__ import annotations
 import hashlib
 import math
 import random
-import re
 from collections import Counter
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparsely.llm import decontamination, fingerprints, languages, licences, mixing, quality, quotations, sharding, urls
 

@@ -36,11 +36,14 @@ def judged(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> Data
     rules = rules.select("rule", "rule_verdict", digest.alias("rule_digest"), F.left(digest, F.lit(8)).alias("short"))
     lengths = rules.select((F.length("rule") - F.instr("rule", "/") + 1).alias("n")).distinct().orderBy("n")
     lengths = [r.n for r in lengths.collect()]
+    depths = rules.select(F.size(F.split(F.substring_index("rule", "/", 1), r"\.")).alias("n")).distinct().orderBy("n")
+    depths = [r.n for r in depths.collect()]
 
     host, path = host_and_path(F.col("url"))
     rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host.alias("host"), path.alias("path"))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # only suffixes of as many labels as some rule's host has, so that a very long host costs no more than others
+    labels = F.size(F.split("host", r"\."))
+    suffixes = F.filter(F.array(*(F.when(labels >= n, F.substring_index("host", ".", -n)) for n in depths)), lambda s: s.isNotNull())
     starts = F.filter(F.array(*(F.when(F.length("path") >= n, F.left("path", F.lit(n))) for n in lengths)), lambda p: p.isNotNull())
     expressions = F.flatten(F.transform(suffixes, lambda s: F.transform(starts, lambda p: F.concat(s, p)))) if lengths else F.array(F.lit(""))
     rows = rows.withColumn("expression", F.explode_outer(expressions))

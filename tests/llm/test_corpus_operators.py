@@ -157,6 +157,12 @@ def test_url_rules(spark):
     assert urls.judged(pages, rules.where("rule = ''")).where("rule is not null").count() == 0
 
 
+def test_very_long_hosts_are_judged_like_others(spark):
+    rules = spark.createDataFrame([("org/", "block"), ("b.org/x", "allow")], "rule string, verdict string")
+    pages = spark.createDataFrame([(1, "x://" + "a." * 20_000 + "b.org/x"), (2, "x://" + "a." * 20_000 + "org/x"), (3, "x://org./")], "page_id long, url string")
+    assert sorted((r.page_id, r.rule, r.verdict) for r in urls.judged(pages, rules).collect()) == [(1, "b.org/x", "allow"), (2, "org/", "block"), (3, None, "allow")]
+
+
 def test_resampling_prefers_wanted_texts(spark):
     good, bad = "a calm text about rivers and lakes ", "buy cheap pills now !!! $$$ "
     rows = [(k, (good if k % 2 else bad) * 5 + words(k, 5), k % 2 == 1 if k < 100 else None) for k in range(300)] + [(300, None, None), (301, "", False)]

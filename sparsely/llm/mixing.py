@@ -57,7 +57,49 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return _shared(sources, [], "total", "weight", "most", "target").select("source", "source_size", "target")
 
 
-def mixed(
+def mixed(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with size, source_size, target and copies: how often the mix takes each row.
+
+    Takes the options of ``repeated``. Other columns stay as they are, except that columns with the
+    new names are replaced.
+    """
+    new = ["size", "source_size", "target", "copies"]
+    return _taken(docs, **options).select(*(F.col("row")[c].alias(c) for c in docs.drop(*new).columns), *new)
+
+
+def repeated(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: each row of ``docs(doc_id, source, text)`` as often as it is taken, with all its columns.
+
+    ``weights`` go to the sources in turn, ``share`` is the size of the mix relative to all words,
+    ``most`` the most copies of a document. ``length_power`` sets how much longer texts are
+    preferred: a text of twice the words gets ``2 ** length_power`` times the copies, 0
+    treats all alike. A null or blank text has size 0 and no copies. Reruns with the same
+    ``seed`` give the same mix. Equal rows are drawn one by one. An empty table stays empty.
+    """
+    rows = _taken(docs, **options).where("copies > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _numbered(rows: DataFrame, again: DataFrame) -> DataFrame:
+    """``rows`` with ``number``: from 1 among the rows of each key in ``again``, null for other keys.
+
+    Rows are counted within the tasks that read them, and only these counts are added up, so a
+    key may have any number of rows.
+    """
+    again = small(again.select(F.col("key").alias("_key")))
+    alone = rows.join(again, F.col("key") == F.col("_key"), "left_anti").withColumn("number", F.lit(None).cast("long"))
+    # Written once, so that each row keeps its place.
+    several = rows.join(again, F.col("key") == F.col("_key"), "left_semi").withColumn("at", F.monotonically_increasing_id())
+    several = staged(several.withColumn("part", F.shiftright("at", 20)), "repeated_rows")
+    parts = several.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = (F.sum("n").over(Window.partitionBy("key").orderBy("part")) - F.col("n")).alias("before")
+    places = several.select("key", "part", "at", F.row_number().over(Window.partitionBy("key", "part").orderBy("at")).alias("place"))
+    places = places.join(parts.select("key", "part", before), ["key", "part"]).select("at", (F.col("before") + F.col("place")).alias("number"))
+    several = several.join(small(staged(places, "places")), "at")
+    return alone.unionByName(staged(several.select(*alone.columns), "numbered_rows"))
+
+
+def _taken(
     docs: DataFrame,
     weights: Sequence[float] = (1.0,),
     share: float = 1.0,
@@ -65,18 +107,17 @@ def mixed(
     length_power: float = 0.25,
     seed: int = 17,
 ) -> DataFrame:
-    """``docs`` with size, source_size, target and copies: how often the mix takes each row.
-
-    ``docs`` has doc_id, source and text; other columns stay, except that columns with the
-    new names are replaced. ``share`` is the size of the mix relative to all words,
-    ``most`` the most copies of a document. ``length_power`` sets how much longer texts are
-    preferred: a text of twice the words gets ``2 ** length_power`` times the copies, 0
-    treats all alike. A null or blank text has size 0 and no copies. Reruns give the
-    same mix; rows that repeat doc_id and text share one draw. An empty table stays empty.
-    """
-    docs = docs.drop("size", "source_size", "target", "copies")
-    draw = fraction("doc_id", F.crc32(F.coalesce("text", F.lit(""))), seed=seed)
-    slim = staged(docs.select("source", word_count(F.col("text")).alias("size"), draw.alias("draw")), "sizes")
+    """``row, size, source_size, target, copies``, where ``row`` holds the columns of ``docs``."""
+    key = F.xxhash64("doc_id", "source", "text").alias("key")
+    text_crc = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc")
+    docs = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"), text_crc, key)
+    docs = docs.withColumn("number", F.lit(None).cast("long"))
+    draw = fraction("doc_id", "text_crc", "number", seed=seed).alias("draw")  # a null number changes nothing
+    slim = staged(docs.select("source", "size", draw, "key"), "sizes")
+    again = staged(slim.where("size > 0").groupBy("key").count().where("count > 1"), "repeated_keys")
+    if not again.isEmpty():
+        docs = _numbered(docs.drop("number"), again)
+        slim = staged(docs.select("source", "size", draw, "key"), "sizes")
     targets = staged(source_targets(slim, weights, share, most), "targets")
 
     # Texts of one doubling of length are one class, with one expected number of copies.
@@ -99,12 +140,12 @@ def mixed(
         return rows.withColumn("rank", F.when(F.col("p") > 0, odds / (1 + odds))).drop("c_source", "c_length", "length")
 
     cuts = staged(_cuts(staged(ranked(slim).where("rank is not null"), "ranked")), "cuts")
-    rows = ranked(docs.withColumn("size", word_count(F.col("text"))).withColumn("draw", draw))
+    rows = ranked(docs.select("row", "source", "size", draw))
     rows = beside(rows, cuts, "source")
     drawn = (F.col("rank") <= F.col("cut")) | ((F.col("rank") == F.col("last")) & F.col("last").isNotNull())
     copies = F.coalesce("certain", F.lit(0)) + F.when(drawn, 1).otherwise(0)
     rows = beside(rows.withColumn("copies", copies.cast("int")), targets, "source")
-    return rows.select(*docs.columns, "size", "source_size", "target", "copies")
+    return rows.select("row", "size", "source_size", "target", "copies")
 
 
 def _cuts(ranked: DataFrame) -> DataFrame:
@@ -133,9 +174,3 @@ def _cuts(ranked: DataFrame) -> DataFrame:
     nearest = F.struct(F.abs(F.col("missing") - F.col("size")), "rank")
     rest = staged(rest.groupBy("source").agg(F.min_by("rank", nearest).alias("last")), "last")
     return beside(taken, rest, "source").select("source", "cut", "last")
-
-
-def repeated(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, with the columns of ``docs``."""
-    rows = mixed(docs, **options).where("copies > 0")
-    return rows.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)

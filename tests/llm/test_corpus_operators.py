@@ -41,6 +41,24 @@ def test_mix_reaches_targets(spark):
     assert mixing.mixed(docs_of(spark, [])).collect() == []
 
 
+def test_mix_leaves_other_columns_alone(spark):
+    names = ["length", "p", "cut", "last", "remaining", "certain", "rank", "draw", "row", "key", "number", "at", "part", "_key", "size", "copies"]
+    columns = [f"'{name} ' || doc_id as `{name}`" for name in names]
+    docs = docs_of(spark, [(k % 50, words(k % 50, 9), None, "ab"[k % 2], None) for k in range(80)]).selectExpr("doc_id", "source", "text", *columns)
+    mix, copies = mixing.mixed(docs, share=0.7), mixing.repeated(docs, share=0.7)
+    assert mix.count() == 80 and set(mix.columns) == {*docs.columns, "source_size", "target"} and copies.columns == docs.columns
+    assert all(r[name] == f"{name} {r.doc_id}" for r in mix.collect() for name in names if name not in ("size", "copies"))
+    assert all(r[name] == f"{name} {r.doc_id}" for r in copies.collect() for name in names)
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_equal_rows_are_drawn_one_by_one(spark, tasks):
+    docs = docs_of(spark, [(1, words(1, 100), None, "a", None)] * 200 + [(2, words(2, 100), None, "a", None)] * 3).repartition(tasks)
+    got = [(r.doc_id, r.copies) for r in mixing.mixed(docs, share=0.7).collect()]
+    assert len(got) == 203 and abs(sum(n for _, n in got) - 0.7 * 203) <= 1
+    assert sorted(got) == sorted((r.doc_id, r.copies) for r in mixing.mixed(docs.repartition(3), share=0.7).collect())
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     text = words(1, 400)
     turned = " ".join(reversed(text.split()))

@@ -1,7 +1,8 @@
 """Document fingerprints that are sensitive to edits and to order: Order MinHash.
 
 A text's items are its runs of three words, each numbered by occurrence, so that a
-repeated run counts as often as it is there. A hash deals the items to 64 cells; in
+repeated run counts as often as it is there. Of very long words, as in scripts without spaces,
+each character counts as a word. A hash deals the items to 64 cells; in
 each cell the two items of least hash are kept in the order in which the text has
 them, and the pair is hashed. The 64 hashes are the fingerprint. Two texts agree in a
 cell if they share its least items in the same order, which becomes rarer with every
@@ -16,19 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sparsely.llm.tables import staged
+from sparsely.llm.tables import small, staged
 
 #: Bits of an item's place in the text, of its hash, and of its cell, in one long.
 PLACE, HASH, CELL = 26, 31, 6
 #: More than any array holds.
 ALL = 2**30
+#: Words of more characters are taken apart.
+LONG = 32
 
 
 def _marked(rows: DataFrame, text: str, out: str) -> DataFrame:
     """``rows`` with ``out``: the marks of ``text``, one long for each cell that has items."""
     c = lambda name: F.col(f"_{name}")
     place = F.lit((1 << PLACE) - 1)
-    steps = rows.withColumn("_w", F.transform(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: F.xxhash64(w)))
+    long = lambda w: F.length(w) > LONG
+    parts = F.flatten(F.transform(c("t"), lambda w: F.when(long(w), F.split(w, "")).otherwise(F.array(w))))
+    steps = rows.withColumn("_t", F.split(F.coalesce(text, F.lit("")), r"\s+"))
+    steps = steps.withColumn("_t", F.when(F.exists("_t", long), parts).otherwise(c("t")))
+    steps = steps.withColumn("_w", F.transform("_t", lambda w: F.xxhash64(w))).drop("_t")
     follow = lambda a: F.zip_with(a, F.slice(a, 2, ALL), lambda x, y: F.xxhash64(x, y))
     steps = steps.withColumn("_w", follow(c("w"))).withColumn("_w", follow(c("w")))
     # Runs in order of hash and place; equal ones are neighbours, and are numbered from 0.
@@ -88,17 +95,15 @@ def followed(docs: DataFrame, columns: list[str], rows_each: int = 2000) -> Data
     repeat a doc_id follow each other in the order of their texts; a null doc_id comes first.
     """
     docs = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))))
-    low, high = docs.agg(F.min("_id"), F.max("_id")).first()
-    width = ((high or 0) - (low or 0)) / 16_000 + 1
-    cell = F.floor((F.col("_id").cast("double") - F.lit(float(low or 0))) / F.lit(width))
-    cells = docs.groupBy(cell.alias("_cell")).agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
+    cells, bits = _cells(docs, rows_each)
+    cell = F.shiftright("_id", bits)
     before = F.sum("rows").over(Window.orderBy("_cell")) - F.col("rows")
     cells = cells.withColumn("_run", F.floor(before / rows_each))
     runs = cells.groupBy("_run").agg(F.min("first").alias("_first"), F.collect_list("_cell").alias("_cells"))
     previous = F.lag("_run").over(Window.orderBy("_run"))
     runs = runs.withColumn("_before", F.coalesce(previous, F.max("_run").over(Window.partitionBy(F.lit(0)))))
     runs = staged(runs.select(F.explode("_cells").alias("_cell"), "_run", "_before", "_first"), "runs")
-    rows = docs.withColumn("_cell", cell).join(F.broadcast(runs), "_cell")
+    rows = docs.withColumn("_cell", cell).join(small(runs), "_cell")
     own, copy = F.struct(F.col("_run"), F.lit(0).alias("_copy")), F.struct(F.col("_before").alias("_run"), F.lit(1).alias("_copy"))
     rows = rows.withColumn("_in", F.explode(F.when(F.col("_id") == F.col("_first"), F.array(own, copy)).otherwise(F.array(own))))
     order = Window.partitionBy("_in._run").orderBy("_in._copy", "_id", "text")
@@ -106,6 +111,24 @@ def followed(docs: DataFrame, columns: list[str], rows_each: int = 2000) -> Data
     return rows.drop("_id", "_cell", "_run", "_before", "_first", "_in")
 
 
+def _cells(docs: DataFrame, rows_each: int) -> tuple[DataFrame, int]:
+    """``_cell, rows, first`` for cells of ``2 ** bits`` ids, and these bits.
+
+    Only cells that hold ids count, so a single id far from the others changes nothing.
+    Cells are widened until there are few for the number of rows.
+    """
+    bits = rows_each.bit_length() - 1
+    cells = docs.groupBy(F.shiftright("_id", bits).alias("_cell")).agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
+    cells = staged(cells, "cells")
+    filled, rows = cells.agg(F.count("*"), F.sum("rows")).first()
+    while filled > max(16_000, 4 * (rows or 0) // rows_each):
+        bits += 4
+        cells = cells.groupBy(F.shiftright("_cell", 4).alias("_cell")).agg(F.sum("rows").alias("rows"), F.min("first").alias("first"))
+        cells = staged(cells, "cells")
+        filled = cells.count()
+    return cells, bits
+
+
 def compared_with_edits(docs: DataFrame) -> DataFrame:
     """How fingerprints react to an edit of a quarter of each text of ``docs(doc_id, text)``.
 

@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from sparsely.llm import decontamination, fingerprints, languages, licences, mixing, quality, quotations, sharding, urls
 
@@ -78,6 +79,33 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert fingerprints.compared_with_edits(docs.where("doc_id > 99")).collect() == []
 
 
+def test_texts_without_spaces_have_likenesses(spark):
+    draw = random.Random(4)
+    long = ["".join(draw.choice(letters) for _ in range(600)) for letters in ("abcdefghijklmnop", "".join(map(chr, range(0x4E00, 0x4F00))))]
+    docs = spark.createDataFrame([*enumerate(long), (2, "some other text")], "doc_id long, text string")
+    got = sorted(fingerprints.compared_with_edits(docs).collect())
+    assert all(0.5 < r.near_edited < 1 and r.near_next < 0.2 for r in got[:2])
+
+
+def test_far_ids_leave_runs_as_they_are(spark):
+    ids = [*range(5000), *(2**40 + k * 2**30 for k in range(40))]
+    far = [None, 2**63 - 1, -(2**62)]
+    table = lambda ids: spark.createDataFrame([(k, f"text {k}") for k in ids], "doc_id long, text string")
+    order = lambda k: -(2**63) if k is None else k
+    for all_ids in (ids, ids + far):
+        want = sorted(all_ids, key=order)
+        got = {r.doc_id: r.next.text for r in fingerprints.followed(table(all_ids), ["text"], rows_each=100).collect()}
+        assert got == {a: f"text {b}" for a, b in zip(want, want[1:] + want[:1])}
+        cells, _ = fingerprints._cells(table(all_ids).withColumn("_id", F.coalesce("doc_id", F.lit(-(2**63)))), 100)
+        assert cells.agg(F.max("rows")).first()[0] <= 100
+
+
+def test_scattered_ids_share_wide_cells(spark):
+    docs = spark.range(60_000).select(F.xxhash64("id").alias("_id"))
+    cells, _ = fingerprints._cells(docs, 100)
+    assert cells.count() <= 16_000 and cells.agg(F.sum("rows"), F.max("rows") < 600).first() == (60_000, True)
+
+
 def test_benchmark_passages_are_found_exactly(spark):
     item, short = words(5, 30), "tiny item here"
     rows = [

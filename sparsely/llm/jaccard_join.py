@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparsely.llm.components import components
-from sparsely.llm.tables import map_batches, row_key, small, staged
+from sparsely.llm.tables import map_batches, row_key, scratch, small, staged
 from sparsely.llm.tokens import SPACED, U, mix, shingles, signed, tokens, whole
 
 
@@ -177,26 +177,32 @@ def ngram_links(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[Dat
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = staged(map_batches(docs.select("doc_id", "text", row_key().alias("key")), _name_sets(words), "doc_id long, key long, n_shingles long, name long"), "sets")
-    listed = map_batches(docs.select("text"), _list_sets(words, percent), "list long, name long")
-    met = map_batches(listed.repartition("list").sortWithinPartitions("list", "name"), _meet, "a long, b long, members long")
-    met = staged(met.groupBy("a", "b").agg(F.sum("members").alias("members")), "met")
-
-    groups = components(met.select("a", "b"))
-    # One document stands for all with the same set.
-    chosen = sets.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    chosen = staged(groups.join(chosen, groups.node == chosen.name).select("name", F.col("root").alias("grp"), "doc_id", "size"), "chosen")
-    # Typical is the set that meets others most often for its size.
-    meetings = met.groupBy(F.col("a").alias("name")).agg(F.sum("members").alias("members"))
-    chosen = chosen.join(meetings, "name").select("name", "doc_id", F.struct("grp", (F.col("members") / F.col("size")).alias("likes")).alias("grp"))
-    full = docs.join(small(staged(chosen, "members")), "doc_id").select("name", "grp", "text")
-    full = map_batches(full, _full_sets(words), "name long, grp struct<grp: long, likes: double>, items array<long>").select("name", "grp.*", "items")
-    full = staged(full, "full_sets")
-    if full.count() > full.select("name").distinct().count():
-        full = staged(full.dropDuplicates(["name"]), "full_sets")
-
-    apart = staged(_differences(full, percent), "differences")
-    direct = apart.where("linked and name <> centre").select(F.col("name").alias("a"), F.col("centre").alias("b"))
-    return sets, direct.union(_links_by_difference(apart, percent))
+    with scratch(docs.sparkSession) as kept:
+        apart = _compared(docs, sets, words, percent)
+        direct = apart.where("linked and name <> centre").select(F.col("name").alias("a"), F.col("centre").alias("b"))
+        return sets, kept(direct.union(_links_by_difference(apart, percent)), "links")
+
+
+def _compared(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``_differences`` of all sets that share an index list with another one."""
+    with scratch(docs.sparkSession) as kept:
+        listed = map_batches(docs.select("text"), _list_sets(words, percent), "list long, name long")
+        met = map_batches(listed.repartition("list").sortWithinPartitions("list", "name"), _meet, "a long, b long, members long")
+        met = staged(met.groupBy("a", "b").agg(F.sum("members").alias("members")), "met")
+
+        groups = components(met.select("a", "b"))
+        # One document stands for all with the same set.
+        chosen = sets.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+        chosen = staged(groups.join(chosen, groups.node == chosen.name).select("name", F.col("root").alias("grp"), "doc_id", "size"), "chosen")
+        # Typical is the set that meets others most often for its size.
+        meetings = met.groupBy(F.col("a").alias("name")).agg(F.sum("members").alias("members"))
+        chosen = chosen.join(meetings, "name").select("name", "doc_id", F.struct("grp", (F.col("members") / F.col("size")).alias("likes")).alias("grp"))
+        full = docs.join(small(staged(chosen, "members")), "doc_id").select("name", "grp", "text")
+        full = map_batches(full, _full_sets(words), "name long, grp struct<grp: long, likes: double>, items array<long>").select("name", "grp.*", "items")
+        full = staged(full, "full_sets")
+        if full.count() > full.select("name").distinct().count():
+            full = staged(full.dropDuplicates(["name"]), "full_sets")
+        return kept(_differences(full, percent), "differences")
 
 
 def _differences(full: DataFrame, percent: int) -> DataFrame:
@@ -237,6 +243,27 @@ def _differences(full: DataFrame, percent: int) -> DataFrame:
             return reduce(DataFrame.union, found)
 
 
+def _in_company(rows: DataFrame, percent: int) -> DataFrame:
+    """``rows`` without the sets that can't have a link in their group.
+
+    A set lacks few of its items in any set that it is linked to. So one with more items
+    that no other set of the group has is alone. A third of all items, by their hashes,
+    tells that of most such sets; the other items of those needn't be counted.
+    """
+    third = F.filter("diff", lambda item: item < F.lit(-(1 << 63) + (1 << 64) // 3))
+    single = rows.select("grp", "name", F.explode(third).alias("item")).groupBy("grp", "item").agg(F.min("name").alias("name"), F.count("*").alias("sets"))
+    single = single.where("sets = 1").groupBy("grp", "name").agg(F.count("*").alias("single"))
+    # Of a whole set, and of a difference from a typical set.
+    lacking = F.when(F.col("n_centre") == 0, F.floor(F.lit(100 - percent) * F.col("n") / 100)).otherwise(_reach(percent))
+    alone = single.join(rows.select("grp", "name", lacking.alias("lacking")), ["grp", "name"]).where("single > lacking").select("grp", "name")
+    return staged(rows.join(small(staged(alone, "alone")), ["grp", "name"], "left_anti"), "in_company")
+
+
+def _reach(percent: int) -> F.Column:
+    """Most items in which a set of n can differ from one that it is linked to."""
+    return F.floor(F.lit(100 - percent) * F.col("n") / percent)
+
+
 def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
     """Links of the sets that seek more than that to their group's typical set.
 
@@ -249,13 +276,12 @@ def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
     # A set has already been compared with the typical one.
     open_groups = open_groups.where("seeking > 0 and members > if(n_centre = 0, 1, 2)")
     open_groups = staged(open_groups.select("grp"), "open_groups")
-    rows = apart.join(small(open_groups), "grp")
+    rows = _in_company(apart.join(small(open_groups), "grp"), percent)
     # Items that only one set of a group has can't be met; their number alone counts.
     items = rows.select("grp", "name", "n", "n_centre", "d", "seeks", F.explode("diff").alias("item"))
     items = items.withColumn("sets", F.count("*").over(Window.partitionBy("grp", "item"))).where("sets > 1")
     p, q = 100 - percent, 100 + percent
-    # Most items in which a set of n can differ from one that it is linked to.
-    reach = F.floor(F.lit(p) * F.col("n") * (100 + percent) / (F.lit(percent) * q))
+    reach = _reach(percent)
     half = F.ceil((F.col("d") + F.lit(p) * (F.col("n_centre") - F.col("n")) / q) / 2 - 1e-9)
     floor_any = F.greatest(F.lit(1), F.col("d") - reach)
     own = Window.partitionBy("grp", "name")
@@ -266,7 +292,7 @@ def _links_by_difference(apart: DataFrame, percent: int) -> DataFrame:
     y = ranked.where("indexed").select("grp", "item", *(F.col(c).alias(f"{c}_y") for c in ("name", "n", "d", "at")))
     fits = F.expr(f"name_x <> name_y and {q} * (d_x + d_y - 2 * least(d_x - at_x, d_y - at_y)) <= {p} * (n_x + n_y)")
     pairs = x.join(y, ["grp", "item"]).where(fits).select("grp", F.greatest("name_x", "name_y").alias("a"), F.least("name_x", "name_y").alias("b")).distinct()
-    side = lambda c: apart.select("grp", F.col("name").alias(c), F.col("n").alias(f"n_{c}"), F.col("diff").alias(f"diff_{c}"))
+    side = lambda c: rows.select("grp", F.col("name").alias(c), F.col("n").alias(f"n_{c}"), F.col("diff").alias(f"diff_{c}"))
     both = pairs.join(side("a"), ["grp", "a"]).join(side("b"), ["grp", "b"])
     differ = F.size("diff_a") + F.size("diff_b") - 2 * F.size(F.array_intersect("diff_a", "diff_b"))
     return both.where(p * (F.col("n_a") + F.col("n_b")) >= q * differ).select("a", "b")

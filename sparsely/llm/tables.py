@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     dropped as soon as it is done, so disks hold those of one step at a time.
     """
     spark, path = df.sparkSession, fresh_dir(df.sparkSession, name)
+    if _scratch:
+        _scratch[-1].append(path)
     before = {name: spark.conf.get(name) for name in WRITING}
     try:
         for name, value in WRITING.items():
@@ -47,6 +50,37 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Folders of the tables staged in each open ``scratch`` block, the innermost block last.
+_scratch: list[list[str]] = []
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A block whose staged tables are deleted once it ends.
+
+    It gives a function that stages as ``staged`` does, but for use after the block. What
+    leaves the block must read such tables only. After an error everything stays.
+    """
+    folders: list[str] = []
+    outer = _scratch[-1] if _scratch else []
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        _scratch.append(outer)
+        try:
+            return staged(df, name)
+        finally:
+            _scratch.pop()
+
+    _scratch.append(folders)
+    try:
+        yield kept
+    finally:
+        _scratch.pop()
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows.
 

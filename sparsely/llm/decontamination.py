@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsely.llm.tables import map_batches, row_key, small, staged
+from sparsely.llm.tables import map_batches, row_key, scratch, small, staged
 from sparsely.llm.tokens import ALPHANUMERIC, U, tokens
 
 #: Characters of benchmark text looked up in one pass; larger benchmarks take several.
@@ -217,5 +217,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: fl
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """``docs`` without its contaminated rows. Other rows of the same doc_id stay."""
-    found = contamination(docs, items, **options).where("contaminated").select(F.col("key").alias("_key")).distinct()
-    return docs.join(small(staged(found, "contaminated")), row_key() == F.col("_key"), "left_anti")
+    with scratch(docs.sparkSession) as kept:
+        found = contamination(docs, items, **options).where("contaminated").select(F.col("key").alias("_key")).distinct()
+        found = kept(found, "contaminated")
+    return docs.join(small(found), row_key() == F.col("_key"), "left_anti")

@@ -45,8 +45,8 @@ def test_large_families_in_one_group_are_not_joined_pair_by_pair(spark, families
     bridge = " ".join(sum(([*w[:100]] for w in words), []))
     seen = []
     search = jaccard_join._links_by_difference
-    monkeypatch.setattr(jaccard_join, "_links_by_difference", lambda apart, percent: seen.append(apart) or search(apart, percent))
+    monkeypatch.setattr(jaccard_join, "_links_by_difference", lambda apart, percent: seen.append(apart.where("seeks").count()) or search(apart, percent))
     found = jaccard_join.near_duplicate_groups(table(spark, enumerate([*rows, bridge]))).collect()
     groups = {r.doc_id: r.component_id for r in found}
     assert groups == {k: k // size * size for k in range(len(rows) + 1)}
-    assert seen[0].where("seeks").count() <= families * 2
+    assert seen[0] <= families * 2

@@ -1,7 +1,7 @@
 """Structured Streaming over a landing folder of coordinate files.
 
-As files land, each micro-batch (at most ``files_per_batch`` files, oldest
-first by modification time) is validated line by line: invalid lines go to
+As files land, each micro-batch (files of at most ``BATCH_BYTES`` together, or
+``files_per_batch`` files if given, oldest first by modification time) is validated line by line: invalid lines go to
 the quarantine with their file, line number and text; valid lines, when a
 right operand is given, are multiplied by it and the batch's cell sums are
 stored as one delta.
@@ -32,6 +32,11 @@ from sparsely.sources.lines import file_path, store_lines
 from sparsely.storage import list_files, path_exists
 
 
+#: Text that one batch takes. A batch has a price of its own, so that a backlog of many small
+#: files is taken in few of them, while a batch of large files stays bounded.
+BATCH_BYTES = 64 << 20
+
+
 class StreamStore:
     """Folders a landing stream writes: ``deltas/batch=<id>`` and ``quarantine/batch=<id>``.
 
@@ -122,7 +127,7 @@ def start_landing_stream(
     checkpoint: str,
     right: DataFrame | None = None,
     relative_to: str | None = None,
-    files_per_batch: int = 16,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     sep: str = ",",
     broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES,
@@ -148,12 +153,13 @@ def start_landing_stream(
     return _start(_landed_lines(spark, landing_dir, files_per_batch), each_batch, checkpoint, available_now)
 
 
-def _landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
+def _landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None) -> DataFrame:
     """A stream of the lines of files as they land, with what is needed to number them."""
+    most = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     text = (
         spark.readStream.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*most)
         # late files carry old dates; never skip a file for its age
         .option("maxFileAge", "36500d")
         .text(landing_dir)

@@ -84,3 +84,19 @@ def test_files_landing_for_both_operands(spark, workdir):
     assert run(1) == {(7, 0): 7.0, (7, 5): 10.0, (7, 6): 2.0, (8, 0): 4.0, (8, 6): 2.0}
     invalid = sorted(tuple(r) for r in StreamStore(spark, store_root).quarantine().collect())
     assert invalid == [("left/b.csv", 2, "i,j,v"), ("right/a.csv", 2, "x")]
+
+
+def test_many_small_files_land_in_one_batch(spark, workdir):
+    root = os.path.join(workdir, "landing")
+    right = spark.createDataFrame([(0, 0, 2.0)], "i bigint, j bigint, v double")
+    # made-up landing files, the last line of each invalid
+    for k in range(40):
+        land(root, f"left/{k}.csv", [f"{k},0,1", "i,j,v"], 1000 + k)
+    starts = {"one": lambda *a: start_landing_stream(spark, f"{root}/left", *a, right=right)}
+    for name, start in starts.items():
+        store_root = os.path.join(workdir, name)
+        start(store_root, os.path.join(workdir, f"{name}-ck")).awaitTermination()
+        store = StreamStore(spark, store_root)
+        assert {(r.i, r.j): r.v for r in store.cells().collect()} == {(k, 0): 2.0 for k in range(40)}
+        assert store.quarantine().count() == 40
+        assert os.listdir(store.deltas) == ["batch=0"]

@@ -92,7 +92,8 @@ def test_many_small_files_land_in_one_batch(spark, workdir):
     # made-up landing files, the last line of each invalid
     for k in range(40):
         land(root, f"left/{k}.csv", [f"{k},0,1", "i,j,v"], 1000 + k)
-    starts = {"one": lambda *a: start_landing_stream(spark, f"{root}/left", *a, right=right)}
+    starts = {"one": lambda *a: start_landing_stream(spark, f"{root}/left", *a, right=right),
+              "two": lambda *a: start_two_sided_stream(spark, root, "right", *a, right)}
     for name, start in starts.items():
         store_root = os.path.join(workdir, name)
         start(store_root, os.path.join(workdir, f"{name}-ck")).awaitTermination()

@@ -18,7 +18,8 @@ Three physical strategies, chosen by ``matmul``:
 ``shuffle``
     Both sides are large. They are shuffled on the inner index, with hot
     indices split into several join keys (see ``skew``), joined by sort-merge
-    join, multiplied, pre-summed map-side and summed per cell.
+    join, multiplied, pre-summed map-side and summed per cell. Products that are
+    too many for the session's number of tasks are dealt to more tasks.
 
 ``rows``
     N is small as above, and M is first shuffled by row: every cell is then
@@ -35,6 +36,8 @@ and cancelled cells are kept as 0.0.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,7 +140,7 @@ def _row_clustered_product(m: DataFrame, n: DataFrame, partitions: int | None,
 
 
 def _shuffle_product(m: DataFrame, n: DataFrame, task_products: int) -> DataFrame:
-    hot = skew.hot_inner_indices(m, n, task_products)
+    pairs, hot = skew.formed_pairs(m, n, task_products)
     if hot:
         left, right = skew.salt_sides(m, n, hot, task_products)
         keys = ["k", "salt"]
@@ -145,8 +148,13 @@ def _shuffle_product(m: DataFrame, n: DataFrame, task_products: int) -> DataFram
         left = m.select(F.col("j").alias("k"), "i", F.col("v").alias("mv"))
         right = n.select(F.col("i").alias("k"), "j", F.col("v").alias("nv"))
         keys = ["k"]
+    tasks = math.ceil(pairs / task_products)
+    many = tasks > _partitions(m, None)
+    if many:
+        # the session's number of tasks would let each one's memory grow with the product
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     products = left.join(right, keys).select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
-    return sum_cells(products)
+    return sum_cells(products.repartition(tasks, "i", "j") if many else products)
 
 
 def matmul(

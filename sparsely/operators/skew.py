@@ -81,18 +81,25 @@ def fanout_by_index(m: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
-def hot_inner_indices(m: DataFrame, n: DataFrame, task_products: int = DEFAULT_TASK_PRODUCTS) -> list[tuple[int, int, int]]:
-    """Inner indices forming more pairs than a task should: ``[(k, m_entries, n_entries)]``."""
+def formed_pairs(m: DataFrame, n: DataFrame, task_products: int = DEFAULT_TASK_PRODUCTS) -> tuple[float, list[tuple[int, int, int]]]:
+    """How many pairs ``m`` and ``n`` form in all, and the hot inner indices ``[(k, m_entries, n_entries)]``."""
     spark = m.sparkSession
     checkpoint_root(spark)
     mk = m.groupBy(F.col("j").alias("k")).agg(F.count(F.lit(1)).alias("mc"))
     nk = n.groupBy(F.col("i").alias("k")).agg(F.count(F.lit(1)).alias("nc"))
     pairs = F.col("mc") * F.col("nc")
-    large = mk.join(nk, "k").where(pairs > task_products).checkpoint()
-    total = large.agg(F.sum(pairs.cast("double"))).first()[0] or 0.0
-    share = total / (HOT_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = large.where(pairs > max(task_products, share)).collect()
-    return [(int(r["k"]), int(r["mc"]), int(r["nc"])) for r in rows]
+    # all indices that a task can hold share one row, whose k is null
+    large = mk.join(nk, "k").groupBy(F.when(pairs > task_products, F.col("k")).alias("k"))
+    large = large.agg(F.sum("mc").alias("mc"), F.sum("nc").alias("nc"), F.sum(pairs.cast("double")).alias("pairs")).checkpoint()
+    of_all, of_large = large.agg(F.sum("pairs"), F.sum(F.when(F.col("k").isNotNull(), F.col("pairs")))).first()
+    share = (of_large or 0.0) / (HOT_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = large.where(F.col("k").isNotNull() & (F.col("pairs") > max(task_products, share))).collect()
+    return of_all or 0.0, [(int(r["k"]), int(r["mc"]), int(r["nc"])) for r in rows]
+
+
+def hot_inner_indices(m: DataFrame, n: DataFrame, task_products: int = DEFAULT_TASK_PRODUCTS) -> list[tuple[int, int, int]]:
+    """Inner indices forming more pairs than a task should: ``[(k, m_entries, n_entries)]``."""
+    return formed_pairs(m, n, task_products)[1]
 
 
 def split_factors(m_count: int, n_count: int, task_products: int) -> tuple[int, int]:

@@ -95,3 +95,11 @@ def test_empty_inputs_and_equal_destinations(spark, workdir):
     assert [t.count() for t in load_with_quarantine(lines, f"{workdir}/load")] == [0, 0]
     with pytest.raises(ValueError):
         multiply_files(spark, "left", "right", f"{workdir}/out", f"{workdir}/out/")
+
+
+def test_a_large_product_is_dealt_to_as_many_tasks_as_it_needs(spark):
+    entries = spark.range(900).select((F.col("id") % 3).alias("i"), F.floor(F.col("id") / 3).alias("j"), F.lit(1.0).alias("v"))
+    other = entries.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
+    cells = matmul(entries, other, strategy="shuffle", task_products=90)
+    assert {(r.i, r.j, r.v) for r in cells.collect()} == {(i, j, 300.0) for i in range(3) for j in range(3)}
+    assert cells.rdd.getNumPartitions() == 30

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sparsely.plans import workloads
 from sparsely.plans.file_jobs import multiply_files, read_result, sum_products_to_folder
 from sparsely.plans.cli import main
 from sparsely.sinks.products import load_products
@@ -107,3 +108,14 @@ def test_cli_exit_status(spark, workdir):
     assert main([bad, n, "-", os.path.join(workdir, "o2")], spark) == 1
     assert not os.path.exists(os.path.join(workdir, "o2"))
     assert main([m, n, "-", os.path.join(workdir, "o")], spark) == 1
+
+
+def test_order_buckets_are_added_up_before_they_meet_the_parts(spark, workdir, monkeypatch):
+    lines = [(order, order % 7, 1, 2.0) for order in range(200)]
+    spark.createDataFrame(lines, "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_quantity double").write.parquet(f"{workdir}/lineitem.parquet")
+    met = []
+    matmul = workloads.product.matmul
+    monkeypatch.setattr(workloads.product, "matmul", lambda m, n: (met.append(n.count()), matmul(m, n))[1])
+    found = {(r.i, r.j): r.v for r in workloads.part_order_bucket_fanout(spark, workdir).collect()}
+    assert found == {(part, bucket): 4.0 * 20 * sum(order % 7 == part for order in range(200)) for part in range(7) for bucket in range(10)}
+    assert met == [10]

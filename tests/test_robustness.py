@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparsely.operators import skew
 from sparsely.operators.order import first_cells, first_product_cells
-from sparsely.operators.product import matmul
+from sparsely.operators.product import matmul, merge_repeats
 from sparsely.operators.stats import disagreeing_rows, product_size
 from sparsely.plans.file_jobs import multiply_files
 from sparsely.plans.landing import load_with_quarantine
@@ -103,3 +103,13 @@ def test_a_large_product_is_dealt_to_as_many_tasks_as_it_needs(spark):
     cells = matmul(entries, other, strategy="shuffle", task_products=90)
     assert {(r.i, r.j, r.v) for r in cells.collect()} == {(i, j, 300.0) for i in range(3) for j in range(3)}
     assert cells.rdd.getNumPartitions() == 30
+
+
+def test_repeats_added_up_leave_every_product_as_it_was(spark):
+    inf, nan = float("inf"), float("nan")
+    m = spark.createDataFrame([(k, 0, v) for k, v in enumerate([2.0, -3.0, 0.0, -0.0, inf, nan, 1e308, 1e-200])], ENTRIES)
+    columns = [[1.0, 2.0, 2.0], [1.0, -1.0, 5.0], [0.0, 4.0], [inf, 1.0], [1e308, 1e308], [-0.0, -0.0], [1e300, -1e300], [nan, 1.0], [None, 3.0]]
+    n = spark.createDataFrame([(0, j, v) for j, values in enumerate(columns) for v in values], ENTRIES)
+    found, plain = ({(r.i, r.j): r.v for r in matmul(m, x).collect()} for x in (merge_repeats(n), n))
+    assert found == pytest.approx(plain, rel=1e-12, nan_ok=True)
+    assert merge_repeats(n.where("j = 0")).count() == 1

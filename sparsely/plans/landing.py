@@ -21,11 +21,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparsely.functions.entries import stored_entries
 from sparsely.operators.product import DEFAULT_BROADCAST_ENTRIES, matmul
 from sparsely.plans.catalog import line_table
 from sparsely.schema import ENTRY_SCHEMA
 from sparsely.sources.entries import check_lines, parse_entry_lines, with_parsed
-from sparsely.storage import fresh_dir, list_files, path_exists, refuse_existing
+from sparsely.storage import checkpoint_root, fresh_dir, list_files, path_exists, refuse_existing
 
 CELL_DDL = "i bigint, j bigint, v double, before double, touched boolean"
 
@@ -290,9 +291,11 @@ def merge_by_landing_day(lines: DataFrame, right: DataFrame, root: str, sep: str
 
     Lines of days not merged yet are classified once, in one pass, into a
     staging table partitioned by landing day and outcome; each day's merge
-    then reads only its own partition. N's entry count is checked once.
+    then reads only its own partition. N is stored and counted once, since every day needs it.
     """
     spark = lines.sparkSession
+    checkpoint_root(spark)
+    right = stored_entries(right).checkpoint()
     right_count = right.count()
     store = ProductTable(spark, root)
     done = store.merged_days()

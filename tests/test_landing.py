@@ -83,3 +83,15 @@ def test_copies_are_withdrawn_once(spark, workdir):
     assert again.withdraw_copies(lines, right).collect() == [] and again.version() == store.version() == 4
     assert {(r.i, r.j): r.v for r in again.cells().collect()} == exp
     assert sorted(map(str, again.changes().collect())) == changes and again.withdrawn().collect() == copies
+
+
+def test_catch_up_reads_the_right_operand_once(spark, workdir, monkeypatch):
+    right_matrix(spark).write.parquet(f"{workdir}/right")
+    files = []
+    merge = ProductTable.merge_classified
+    monkeypatch.setattr(ProductTable, "merge_classified", lambda self, day, entries, invalid, right, **counts: (
+        files.append(right.inputFiles()), merge(self, day, entries, invalid, right, **counts))[1])
+    lines = made_up_inbox(spark)
+    store = merge_by_landing_day(lines, spark.read.parquet(f"{workdir}/right"), f"{workdir}/product")
+    assert {(r.i, r.j): r.v for r in store.cells().collect()} == expected(spark, lines)
+    assert files == [[], [], []]

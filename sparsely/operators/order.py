@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparsely.functions.entries import stored_entries
-from sparsely.operators.product import matmul
+from sparsely.operators.product import matmul, sum_cells
+from sparsely.operators.skew import DEFAULT_TASK_PRODUCTS
 
 
 def order_cells(cells: DataFrame) -> DataFrame:
@@ -19,6 +20,17 @@ def order_cells(cells: DataFrame) -> DataFrame:
     return cells.orderBy(F.col("i").asc(), F.col("j").asc())
 
 
+def summed_in_order(products: DataFrame) -> DataFrame:
+    """Cell sums of a stored table of products, sorted by ``i`` then ``j``, with a single shuffle.
+
+    Products are dealt to ranges of cells first, then summed and sorted where they are. The number of ranges grows
+    with the products, so that a task's sums stay bounded.
+    """
+    tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, products.count() // DEFAULT_TASK_PRODUCTS)
+    return sum_cells(products.repartitionByRange(tasks, "i", "j")).sortWithinPartitions("i", "j")
+
+
 def first_cells(cells: DataFrame, count: int = 1000) -> DataFrame:
     """The first ``count`` cells in row-major order, with their 1-based position ``pos``.
 

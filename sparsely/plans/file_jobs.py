@@ -18,8 +18,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparsely.operators.order import order_cells
-from sparsely.operators.product import matmul_ordered, partial_products_of, sum_cells
+from sparsely.operators.order import summed_in_order
+from sparsely.operators.product import matmul_ordered, partial_products_of
 from sparsely.sinks.products import load_products, save_products
 from sparsely.sinks.text import write_entries
 from sparsely.sources.entries import read_entries, stage_entries
@@ -43,8 +43,7 @@ def multiply_files(
     n, n_lines = (m, m_lines) if right_path == left_path else stage_entries(spark, right_path, sep)
     if products_path is not None:
         save_products(partial_products_of(m, n, n_entries=n_lines), products_path)
-        cells = sum_cells(load_products(spark, products_path))
-        write_entries(order_cells(cells), result_path, out_sep)
+        write_entries(summed_in_order(load_products(spark, products_path)), result_path, out_sep)
     else:
         write_entries(matmul_ordered(m, n, m_entries=m_lines, n_entries=n_lines), result_path, out_sep)
 
@@ -56,8 +55,7 @@ def sum_products_to_folder(spark: SparkSession, products_path: str, result_path:
     The products folder is only read.
     """
     refuse_existing(spark, result_path)
-    cells = sum_cells(load_products(spark, products_path))
-    write_entries(order_cells(cells), result_path, out_sep)
+    write_entries(summed_in_order(load_products(spark, products_path)), result_path, out_sep)
 
 
 def write_product(m: DataFrame, n: DataFrame, result_path: str, out_sep: str = "\t") -> None:

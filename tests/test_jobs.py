@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sparsely.operators.order import summed_in_order
 from sparsely.plans import workloads
 from sparsely.plans.file_jobs import multiply_files, read_result, sum_products_to_folder
 from sparsely.plans.cli import main
@@ -119,3 +120,11 @@ def test_order_buckets_are_added_up_before_they_meet_the_parts(spark, workdir, m
     found = {(r.i, r.j): r.v for r in workloads.part_order_bucket_fanout(spark, workdir).collect()}
     assert found == {(part, bucket): 4.0 * 20 * sum(order % 7 == part for order in range(200)) for part in range(7) for bucket in range(10)}
     assert met == [10]
+
+
+def test_stored_products_are_summed_and_ordered_in_one_shuffle(spark, workdir):
+    rows = [(k * 7 % 10 - 3, k % 3, 1.0) for k in range(300)]
+    spark.createDataFrame(rows, "i bigint, j bigint, v double").write.parquet(f"{workdir}/products")
+    cells = summed_in_order(load_products(spark, f"{workdir}/products"))
+    assert cells._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert [tuple(r) for r in cells.collect()] == [(i, j, 10.0) for i in range(-3, 7) for j in range(3)]

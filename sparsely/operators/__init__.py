@@ -13,12 +13,14 @@ from sparsely.operators.product import (
     partial_products_of,
     sum_cells,
 )
+from sparsely.operators.ranking import highest_of_product
 
 __all__ = [
     "chain",
     "first_cells",
     "fits_broadcast",
     "gram",
+    "highest_of_product",
     "highest_of_rows",
     "join_entries",
     "masked_matmul",

@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from sparsely.operators.iteration import shortest_distances
+from sparsely.operators.iteration import dealt_links, shortest_distances
 from sparsely.operators.masked import masked_matmul
 from sparsely.operators.product import matmul
 from sparsely.operators.solving import NotSettled, effects
@@ -44,6 +44,26 @@ def test_shortest_distances(spark, hot_links):
     assert {(r.node, r.target): r.distance for r in got} == {(n, t): d for t in (2, 3, 99) for n, d in ways_to(links, t).items()}
 
 
+def test_targets_beyond_one_row(spark):
+    links = [(n, (n * 7 + k) % 40, 1.0 + k) for n in range(40) for k in range(3)] + [(50, 0, 2.0)]
+    targets = spark.createDataFrame([(n,) for n in range(37)], "node long")
+    got = shortest_distances(spark.createDataFrame(links, "i long, j long, v double"), targets).collect()
+    want = {(n, t): d for t in range(37) for n, d in ways_to(links, t).items()}
+    assert {(r.node, r.target): r.distance for r in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("hot_links", [1, 200_000])
+def test_dealt_links_are_not_shuffled_again(spark, hot_links):
+    links, salted, _ = dealt_links(spark.range(20).selectExpr("id AS i", "id % 3 AS j", "1.0D AS v"), None, hot_links)
+    x = salted(spark.range(3).withColumnRenamed("id", "node"))
+    met = links.join(x.hint("merge"), (links["j"] == x["node"]) & (links["salt"] == x["salt"]))
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and met.count() == 20
+    above = plan[:plan.index("InMemoryTableScan")]  # the links are the join's first side
+    assert "Exchange" not in above
+    links.unpersist()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_link_landmark_distances(spark, scale):
     tables = os.path.join(data_dir(), scale)
